@@ -152,8 +152,11 @@ def write_tiles(
     raw = _raw(spark, location)
     written = (
         raw.where(F.col("run") == run)
+        .select("tilegroup", F.input_file_name().alias("_file"))
+        .groupBy("tilegroup", "_file")
+        .agg(F.count(F.lit(1)).alias("rows"))
         .groupBy("tilegroup")
-        .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(F.input_file_name()).alias("files"))
+        .agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"))
     )
     stamp = time.time_ns()
     empty = [(int(t), run, 0, 0, stamp) for t in commit_empty]
