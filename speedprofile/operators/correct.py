@@ -2,7 +2,8 @@
 
 All rolling windows count rows of the aligned profile in bin order within a segment (rows, not
 bins, so they reach across unobserved bins) and share one window specification, so Spark sorts
-each segment once. Rows that share a bin are ordered by country for a deterministic result.
+each segment once. Rows that share a bin are ordered by country, then by their profile speed and
+deviation, so repeated or conflicting profile rows give the same result on every run.
 """
 
 from __future__ import annotations
@@ -17,7 +18,24 @@ from speedprofile.config import DEFAULT, KEY, Params
 from speedprofile.functions.speed import ratio
 from speedprofile.operators.smooth import adaptive_harmonic_mean
 
-SEGMENT_ORDER = Window.partitionBy(*KEY).orderBy(F.col("bin").asc(), F.col("country_code").asc_nulls_first())
+ROW_ID = "_row"
+SEGMENT_ORDER = Window.partitionBy(*KEY).orderBy(
+    F.col("bin").asc(),
+    F.col("country_code").asc_nulls_first(),
+    F.col("baseline_mph").asc_nulls_first(),
+    F.col("stddev").asc_nulls_first(),
+    F.col(ROW_ID).asc(),
+)
+
+
+def with_row_ids(df: DataFrame) -> DataFrame:
+    """Tag each aligned row once, so identical rows keep the same relative order in every window.
+
+    Copies of a profile row are indistinguishable when the first window runs but differ after it
+    (their neighbours differ); ordering every later window by the same tag keeps each copy in the
+    position the first window gave it.
+    """
+    return df if ROW_ID in df.columns else df.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
 def rows_around(radius: int):
@@ -34,7 +52,7 @@ def align_bins(smoothed: DataFrame, target: DataFrame) -> DataFrame:
 
 def rolling_max_stddev(aligned: DataFrame, radius: int = DEFAULT.stddev_radius) -> DataFrame:
     """Add stddev_max: the largest stddev of the row and `radius` rows either side."""
-    return aligned.withColumn("stddev_max", F.max("stddev").over(rows_around(radius)))
+    return with_row_ids(aligned).withColumn("stddev_max", F.max("stddev").over(rows_around(radius)))
 
 
 POOL_BY_TILE = ("tilegroup",)
@@ -86,14 +104,14 @@ def classify_bins(signals: DataFrame, params: Params = DEFAULT) -> DataFrame:
 
 def blend_replacements(df: DataFrame, radius: int = DEFAULT.blend_radius) -> DataFrame:
     """Add blended_mph: the mean non-null replacement over the row and `radius` rows either side."""
-    return df.withColumn("blended_mph", F.avg("replacement_mph").over(rows_around(radius)))
+    return with_row_ids(df).withColumn("blended_mph", F.avg("replacement_mph").over(rows_around(radius)))
 
 
 def dilate_flags(df: DataFrame, radius: int = DEFAULT.dilate_radius) -> DataFrame:
     """Add near_rule (a rule fired within `radius` rows) and flag: 4 for an unflagged row near a
     flagged one, else the rule flag. One pass, so flag 4 never spreads further."""
     near = F.max("rule_flag").over(rows_around(radius)) > 0
-    return df.withColumn("near_rule", near).withColumn(
+    return with_row_ids(df).withColumn("near_rule", near).withColumn(
         "flag",
         F.when((F.col("rule_flag") == 0) & F.col("near_rule"), F.lit(4)).otherwise(F.col("rule_flag")),
     )

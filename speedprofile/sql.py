@@ -131,12 +131,15 @@ smoothed AS (
    AND t.country_code IS NOT DISTINCT FROM f.country_code AND t.bin = f.bin
 )"""
 
-_SEG_ORDER = "PARTITION BY tilegroup, segment_id ORDER BY bin, country_code NULLS FIRST"
+_SEG_ORDER = "PARTITION BY tilegroup, segment_id ORDER BY rid"
 
 CORRECTED = f"""
 aligned AS (
   SELECT s.tilegroup, s.segment_id, s.bin, s.country_code, s.iso_weekday, s.day_type, s.slot,
-         s.inv_speed_sum, s.n_obs, s.local_mph, t.baseline_mph, t.stddev, t.p85_mph
+         s.inv_speed_sum, s.n_obs, s.local_mph, t.baseline_mph, t.stddev, t.p85_mph,
+         row_number() OVER (PARTITION BY s.tilegroup, s.segment_id
+                            ORDER BY s.bin, s.country_code NULLS FIRST, t.baseline_mph NULLS FIRST,
+                                     t.stddev NULLS FIRST) AS rid
   FROM smoothed s JOIN target t ON s.tilegroup = t.tilegroup AND s.segment_id = t.segment_id AND s.bin = t.bin
 ),
 signals AS (
