@@ -5,6 +5,8 @@ A week has 672 bins of 15 minutes in local time: bin = day * 96 + slot, with Sun
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,9 +21,32 @@ def utc_minute_to_ntz(minute: Column) -> Column:
     return F.timestamp_add("MINUTE", minute, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
-def local_wall_clock(minute: Column, time_zone: Column) -> Column:
-    """Wall-clock time, in the given IANA zone with its daylight saving, of a UTC minute."""
-    return F.convert_timezone(F.lit("UTC"), time_zone, utc_minute_to_ntz(minute))
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def _shifted(minute: Column, zone: str) -> Column:
+    # from_utc_timestamp shifts the instant by the zone's offset at that instant; its epoch
+    # seconds, read as UTC wall-clock time, are the local wall-clock time. No step reads the
+    # session time zone.
+    shifted = F.from_utc_timestamp(F.timestamp_seconds(minute * 60), F.lit(zone))
+    return F.timestamp_add("SECOND", F.unix_seconds(shifted), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+
+
+def local_wall_clock(minute: Column, time_zone: Column, zones: Sequence[str] | None = None) -> Column:
+    """Wall-clock time, in the row's IANA zone with its daylight saving, of a UTC minute.
+
+    `zones` may list the zone names that occur (they come from a small lookup). Each then gets a
+    branch with the zone as a constant, resolved once instead of once per row; other zones take
+    the general per-row conversion. Both give the same result.
+    """
+    general = F.convert_timezone(F.lit("UTC"), time_zone, utc_minute_to_ntz(minute))
+    if not zones:
+        return general
+    expr = None
+    for zone in sorted(set(zones)):
+        branch = _shifted(minute, zone)
+        expr = F.when(time_zone == zone, branch) if expr is None else expr.when(time_zone == zone, branch)
+    return expr.otherwise(general)
 
 
 def iso_weekday(ts: Column) -> Column:

@@ -19,13 +19,17 @@ from speedprofile.functions.speed import ratio
 from speedprofile.operators.smooth import adaptive_harmonic_mean
 
 ROW_ID = "_row"
-SEGMENT_ORDER = Window.partitionBy(*KEY).orderBy(
-    F.col("bin").asc(),
-    F.col("country_code").asc_nulls_first(),
-    F.col("baseline_mph").asc_nulls_first(),
-    F.col("stddev").asc_nulls_first(),
-    F.col(ROW_ID).asc(),
-)
+
+
+def segment_order():
+    """Rows of a segment in bin order; rows sharing a bin by country, profile speed, deviation, tag."""
+    return Window.partitionBy(*KEY).orderBy(
+        F.col("bin").asc(),
+        F.col("country_code").asc_nulls_first(),
+        F.col("baseline_mph").asc_nulls_first(),
+        F.col("stddev").asc_nulls_first(),
+        F.col(ROW_ID).asc(),
+    )
 
 
 def with_row_ids(df: DataFrame) -> DataFrame:
@@ -39,7 +43,7 @@ def with_row_ids(df: DataFrame) -> DataFrame:
 
 
 def rows_around(radius: int):
-    return SEGMENT_ORDER.rowsBetween(-radius, radius)
+    return segment_order().rowsBetween(-radius, radius)
 
 
 def align_bins(smoothed: DataFrame, target: DataFrame) -> DataFrame:

@@ -52,9 +52,25 @@ def attach_segment_locale(obs: DataFrame, locales: DataFrame, params: Params = D
     ).select(*KEY, "speed_kph", "utc_minute", *LOCALE_COLUMNS)
 
 
-def localize(readings: DataFrame) -> DataFrame:
-    """Add local_ts (wall-clock time in the row's zone, as TIMESTAMP_NTZ) and local_date."""
-    local_ts = weektime.local_wall_clock(F.col("utc_minute"), F.col("time_zone"))
+MAX_ZONE_BRANCHES = 200  # zone names given their own constant branch when localizing
+
+
+def zone_names(locales: DataFrame) -> list[str] | None:
+    """Distinct time zones of a locale lookup, or None when there are too many to branch on."""
+    names = [
+        r.time_zone
+        for r in locales.select("time_zone").where(F.col("time_zone").isNotNull()).distinct()
+        .limit(MAX_ZONE_BRANCHES + 1).collect()
+    ]
+    return names if len(names) <= MAX_ZONE_BRANCHES else None
+
+
+def localize(readings: DataFrame, zones: list[str] | None = None) -> DataFrame:
+    """Add local_ts (wall-clock time in the row's zone, as TIMESTAMP_NTZ) and local_date.
+
+    zones: the zone names that occur, if known (see zone_names); a speed-up only.
+    """
+    local_ts = weektime.local_wall_clock(F.col("utc_minute"), F.col("time_zone"), zones)
     return readings.withColumn("local_ts", local_ts).withColumn("local_date", F.to_date("local_ts"))
 
 
@@ -109,13 +125,13 @@ def holiday_exclusion_report(localized: DataFrame, holidays: DataFrame) -> DataF
     )
 
 
-def speed_counts(readings: DataFrame, holidays: DataFrame | None) -> DataFrame:
+def speed_counts(readings: DataFrame, holidays: DataFrame | None, zones: list[str] | None = None) -> DataFrame:
     """Reduce located readings to counts per (segment, country, bin, usable, speed).
 
     usable is false for holiday readings and readings without local time; such rows still count
     towards the segment's percentile. Map-side combining keeps a hot segment out of a single task.
     """
-    localized = localize(readings)
+    localized = localize(readings, zones)
     if holidays is not None:
         localized = flag_holidays(localized, holidays)
     else:
@@ -175,9 +191,11 @@ def finish_bins(sums: DataFrame) -> DataFrame:
     )
 
 
-def summarize_located(readings: DataFrame, holidays: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def summarize_located(
+    readings: DataFrame, holidays: DataFrame, params: Params = DEFAULT, zones: list[str] | None = None
+) -> DataFrame:
     """Bin statistics of readings that already carry their locale."""
-    return bins_from_counts(speed_counts(readings, holidays), params)
+    return bins_from_counts(speed_counts(readings, holidays, zones), params)
 
 
 def summarize_observations(
@@ -189,7 +207,7 @@ def summarize_observations(
     85th percentile is taken over all of them, then holidays, readings without local time and
     readings above trim_ratio times the percentile are removed before summing per bin.
     """
-    return summarize_located(attach_locale(obs, enriched, params), holidays, params)
+    return summarize_located(attach_locale(obs, enriched, params), holidays, params, zone_names(enriched))
 
 
 def summarize_all_observations(
@@ -200,7 +218,7 @@ def summarize_all_observations(
     from speedprofile.operators.locale import segment_locales
 
     located = attach_segment_locale(obs, segment_locales(segments, process_groups), params)
-    return summarize_located(located, holidays, params)
+    return summarize_located(located, holidays, params, zone_names(process_groups))
 
 
 def harmonic_bin_stats(binned: DataFrame, params: Params = DEFAULT) -> DataFrame:

@@ -16,7 +16,7 @@ from speedprofile import schemas
 from speedprofile.config import DEFAULT, KEY, Params
 from speedprofile.operators.joins import materialize
 from speedprofile.operators.locale import enrich_segments, filter_holiday_years
-from speedprofile.operators.observe import attach_locale, bins_from_counts, speed_counts
+from speedprofile.operators.observe import attach_locale, bins_from_counts, speed_counts, zone_names
 from speedprofile.operators.detect import candidates_from_baseline
 from speedprofile.plans.inputs import Inputs
 from speedprofile.streaming import ledger
@@ -59,10 +59,13 @@ def start_bin_stats_stream(
     """
     spark = readings.sparkSession
     holidays = filter_holiday_years(holidays, params.holiday_years)
+    zones = zone_names(enriched)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         attempt = ledger.new_attempt()
-        counts = speed_counts(attach_locale(batch, enriched, params), holidays).select(*COUNT_SCHEMA.fieldNames())
+        counts = speed_counts(attach_locale(batch, enriched, params), holidays, zones).select(
+            *COUNT_SCHEMA.fieldNames()
+        )
         ledger.append(counts, f"{location}/{COUNTS}", batch_id, attempt)
         ledger.commit(spark, location, batch_id, attempt)
 
