@@ -150,6 +150,8 @@ def write_tiles(
         .parquet(location)
     )
     raw = _raw(spark, location)
+    if raw is None:  # nothing was written: the result had no rows
+        raw = spark.createDataFrame([], "tilegroup int, run string")
     written = (
         raw.where(F.col("run") == run)
         .select("tilegroup", F.input_file_name().alias("_file"))
