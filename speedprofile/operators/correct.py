@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from speedprofile import schemas
 from speedprofile.config import DEFAULT, KEY, Params
 from speedprofile.functions.speed import ratio
+from speedprofile.operators.joins import materialize
 from speedprofile.operators.smooth import adaptive_harmonic_mean
 
 ROW_ID = "_row"
@@ -139,5 +140,11 @@ def correct_aligned(aligned: DataFrame, params: Params = DEFAULT) -> DataFrame:
 
 
 def correct_profiles(bin_stats: DataFrame, target: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Step two on staged inputs: smooth, align, classify, blend and merge into corrected bins."""
-    return correct_aligned(align_bins(adaptive_harmonic_mean(bin_stats, params), target), params)
+    """Step two on staged inputs: smooth, align, classify, blend and merge into corrected bins.
+
+    The smoothed bins feed both the rows being corrected and the pooled speed of every tile, so
+    they are materialized once (checkpointed to the shared folder when one is configured) rather
+    than computed twice from the readings.
+    """
+    smoothed = materialize(adaptive_harmonic_mean(bin_stats, params))
+    return correct_aligned(align_bins(smoothed, target), params)

@@ -30,7 +30,11 @@ def materialize(df: DataFrame) -> DataFrame:
     one it is cached, and lost blocks are recomputed from lineage.
     """
     if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+        # Persist first so the checkpoint writes the computed rows instead of recomputing them.
+        kept = df.persist()
+        out = kept.checkpoint(eager=True)
+        kept.unpersist()
+        return out
     return df.cache()
 
 

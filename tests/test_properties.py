@@ -88,3 +88,22 @@ def test_flag_zero_keeps_the_baseline(spark, small):
     out = detect_and_correct(Inputs.from_folder(spark, small))
     assert out.where("flag = 0 AND NOT (corrected_mph <=> baseline_mph)").count() == 0
     assert out.where("flag > 0 AND NOT (corrected_mph <=> blended_mph)").count() == 0
+
+
+def test_salted_joins_give_the_broadcast_result(spark, small):
+    from speedprofile.config import Params
+    from speedprofile.operators.observe import summarize_all_observations, trim_high_outliers, attach_locale
+    from speedprofile.operators.quality import validate_observations
+
+    inputs = Inputs.from_folder(spark, small)
+    salted = Params(broadcast_max_rows=0, salt_buckets=5)
+    assert _bag(detect_and_correct(inputs, salted)) == _bag(detect_and_correct(inputs))
+    args = (inputs.observations, inputs.segments, inputs.process_groups, inputs.holidays)
+    assert _bag(summarize_all_observations(*args, params=salted)) == _bag(summarize_all_observations(*args))
+    assert _bag(validate_observations(inputs.observations, inputs.segments, salted)) == _bag(
+        validate_observations(inputs.observations, inputs.segments)
+    )
+    from speedprofile.plans.pipeline import step_one
+
+    located = attach_locale(inputs.observations, step_one(inputs).enriched)
+    assert _bag(trim_high_outliers(located, salted)) == _bag(trim_high_outliers(located))
