@@ -1,7 +1,7 @@
 """Plan shape: no Python evaluation, no pair-producing joins, pruned and filtered scans."""
 
 from speedprofile.plans.inputs import Inputs
-from speedprofile.plans.pipeline import detect_and_correct
+from speedprofile.plans.pipeline import detect_and_correct, step_one
 from speedprofile.sources.facts import read_baseline
 
 
@@ -21,7 +21,8 @@ def test_tile_range_reaches_the_scan(spark, small):
 
 
 def test_readings_scan_reads_only_needed_columns(spark, small):
-    text = plan_text(detect_and_correct(Inputs.from_folder(spark, small)))
+    text = plan_text(step_one(Inputs.from_folder(spark, small)).bin_stats)
     schemas = [line for line in text.splitlines() if "observations.parquet" in line or "ReadSchema" in line]
     read = [s for s in schemas if "speed_kph" in s]
     assert read and all("utc_minute" in s for s in read)
+    assert not any("week_count" in s for s in read)
