@@ -100,6 +100,18 @@ def validate_observations(obs: DataFrame, segments: DataFrame, params: Params =
     )
 
 
+def passed_baseline(baseline: DataFrame) -> DataFrame:
+    """The profile rows validate_baseline does not quarantine: one copy of each well-formed row."""
+    cols = schemas.BASELINE.fieldNames()
+    rows = baseline.select(*cols).distinct()
+    single = rows.groupBy(*KEY, "bin").agg(F.count(F.lit(1)).alias("_variants")).where(F.col("_variants") == 1)
+    return (
+        rows.where((F.col("bin") >= 0) & (F.col("bin") <= BINS_PER_WEEK - 1) & F.col("speed_mph").isNotNull())
+        .join(single, [*KEY, "bin"], "left_semi")
+        .select(*cols)
+    )
+
+
 def passed_observations(obs: DataFrame, segments: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """The readings validate_observations does not quarantine: one copy of each usable reading of a
     known segment."""

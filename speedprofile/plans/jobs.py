@@ -216,3 +216,26 @@ def upsert_corrections(
     profiles = corrected_profile_set(inputs, params)
     write_delivery(profiles, location, files_per_tile, commit_empty=tiles)
     return read_delivery(spark, location)
+
+
+def validate_inputs(spark: SparkSession, folder: str, location: str, params: Params = DEFAULT) -> DataFrame:
+    """Split both fact tables into passed and quarantined rows and write all four datasets.
+
+    Writes `<location>/{baseline,observations}_{passed,quarantine}` as Parquet, quarantined rows
+    with their reason. Returns the number of rows written per dataset.
+    """
+    from speedprofile.operators import quality
+
+    inputs = Inputs.from_folder(spark, folder)
+    outputs = {
+        "baseline_passed": quality.passed_baseline(inputs.baseline),
+        "baseline_quarantine": quality.validate_baseline(inputs.baseline),
+        "observations_passed": quality.passed_observations(inputs.observations, inputs.segments, params),
+        "observations_quarantine": quality.validate_observations(inputs.observations, inputs.segments, params),
+    }
+    counts = []
+    for name, df in outputs.items():
+        path = _sub(location, name)
+        df.write.mode("errorifexists").parquet(path)
+        counts.append((name, spark.read.parquet(path).count()))
+    return spark.createDataFrame(counts, "dataset string, rows bigint")

@@ -53,7 +53,19 @@ def step_one(inputs: Inputs, params: Params = DEFAULT) -> StepOne:
     return StepOne(candidates, target, bin_stats, enriched)
 
 
-def detect_and_correct(inputs: Inputs, params: Params = DEFAULT) -> DataFrame:
-    """Every corrected bin of every candidate segment, with its flag, over all tiles at once."""
+def detect_and_correct(
+    inputs: Inputs, params: Params = DEFAULT, location: str | None = None, files_per_tile: int = 100
+) -> DataFrame:
+    """Every corrected bin of every candidate segment, with its flag, over all tiles at once.
+
+    Nothing is written unless a location is given; then the corrections are written there by
+    tile (failing on tiles that already exist) and read back.
+    """
     one = step_one(inputs, params)
-    return correct_profiles(one.bin_stats, one.target, params)
+    corrections = correct_profiles(one.bin_stats, one.target, params)
+    if location is None:
+        return corrections
+    from speedprofile.plans import jobs
+
+    jobs.write_corrections(corrections, location, files_per_tile)
+    return jobs.read_corrections(inputs.baseline.sparkSession, location)

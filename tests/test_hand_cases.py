@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from speedprofile import schemas
 from speedprofile.operators import correct, detect, locale, observe, smooth, target
