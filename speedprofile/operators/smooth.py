@@ -37,37 +37,41 @@ def collect_neighbourhood(bin_stats: DataFrame, max_radius: int = DEFAULT.max_ra
     )
 
 
-def _fold(neighbours: Column, min_obs: int) -> Column:
-    """Take neighbours nearest first until min_obs readings are held, plus all at the last distance."""
-    eligible = F.filter(neighbours, lambda x: x["inv_speed_sum"] > 0)
-    by_distance = F.array_sort(
-        F.transform(
-            eligible,
-            lambda x: F.struct(
-                F.abs(x["bin"] - F.col("bin")).alias("d"),
-                x["n_obs"].alias("n"),
-                x["inv_speed_sum"].alias("s"),
-            ),
-        )
+_POSITIONS = 1 << 20  # neighbours per row are at most 89 bins times the segment's countries
+
+
+def _fold(eligible: Column, min_obs: int) -> Column:
+    """Take eligible neighbours nearest first until min_obs readings are held, plus all at the
+    last distance taken.
+
+    The neighbours are visited in order of distance by sorting plain numbers,
+    distance * 2^20 + position, and looking each neighbour up by its position.
+    """
+    order = F.array_sort(
+        F.transform(eligible, lambda x, i: F.abs(x["bin"] - F.col("bin")).cast("bigint") * _POSITIONS + i)
     )
     start = F.struct(
         F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("s"), F.lit(-1).alias("d")
     )
-    return F.aggregate(
-        by_distance,
-        start,
-        lambda acc, x: F.when(
-            (acc["n"] < F.lit(min_obs)) | (x["d"] == acc["d"]),
-            F.struct((acc["n"] + x["n"]).alias("n"), (acc["s"] + x["s"]).alias("s"), x["d"].alias("d")),
-        ).otherwise(acc),
-    )
+
+    def take(acc, key):
+        x = F.element_at(eligible, (key % _POSITIONS).cast("int") + 1)
+        d = F.floor(key / _POSITIONS).cast("int")
+        return F.when(
+            (acc["n"] < F.lit(min_obs)) | (d == acc["d"]),
+            F.struct((acc["n"] + x["n_obs"]).alias("n"), (acc["s"] + x["inv_speed_sum"]).alias("s"), d.alias("d")),
+        ).otherwise(acc)
+
+    return F.aggregate(order, start, take)
 
 
 def adaptive_harmonic_mean(bin_stats: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """bin_stats rows plus local_mph (null without eligible rows) and radius."""
-    taken = _fold(_neighbour_list(params.max_radius), params.min_obs)
     return (
-        bin_stats.withColumn("_taken", taken)
+        bin_stats.withColumn(
+            "_eligible", F.filter(_neighbour_list(params.max_radius), lambda x: x["inv_speed_sum"] > 0)
+        )
+        .withColumn("_taken", _fold(F.col("_eligible"), params.min_obs))
         .withColumn(
             "local_mph",
             F.when(F.col("_taken.n") > 0, F.col("_taken.n") / F.col("_taken.s")),
@@ -78,5 +82,5 @@ def adaptive_harmonic_mean(bin_stats: DataFrame, params: Params = DEFAULT) -> Da
             .otherwise(F.lit(params.max_radius))
             .cast("int"),
         )
-        .drop("_taken")
+        .drop("_taken", "_eligible")
     )
