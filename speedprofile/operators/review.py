@@ -57,3 +57,15 @@ def uncorrectable_candidates(
             .alias("reason"),
         )
     )
+
+
+def correction_impact_by_slot(corrections: DataFrame) -> DataFrame:
+    """Per tile group, day type and quarter-hour slot: corrected bins, changed bins, and the mean
+    and largest absolute change, to see at which times of the week corrections cluster."""
+    change = F.abs(F.col("corrected_mph") - F.col("baseline_mph"))
+    return corrections.groupBy("tilegroup", "day_type", "slot").agg(
+        F.count(F.lit(1)).alias("bins"),
+        F.sum(F.when(F.col("flag") > 0, 1).otherwise(0)).cast("bigint").alias("changed_bins"),
+        F.avg(change).alias("mean_abs_change"),
+        F.max(change).alias("max_abs_change"),
+    )

@@ -402,6 +402,11 @@ def correction_impact_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     return _out(rv.correction_impact_by_segment(run_detect_and_correct(_inputs(spark, folder))))
 
 
+def correction_impact_by_slot(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tile, day type and slot: how many corrected bins changed and by how much."""
+    return _out(rv.correction_impact_by_slot(run_detect_and_correct(_inputs(spark, folder))))
+
+
 def uncorrectable_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Candidates left uncorrected, with the reason."""
     i = _inputs(spark, folder)

@@ -369,6 +369,12 @@ FROM (SELECT *, abs(corrected_mph - baseline_mph) AS chg,
              max(abs(corrected_mph - baseline_mph)) OVER (PARTITION BY tilegroup, segment_id) AS maxchg
       FROM corrected)
 GROUP BY tilegroup, segment_id"""
+CORRECTION_IMPACT_BY_SLOT = _with(*STEP_TWO) + f"""
+SELECT tilegroup, day_type, slot, CAST(count(*) AS BIGINT) AS bins,
+       CAST(sum(CASE WHEN flag > 0 THEN 1 ELSE 0 END) AS BIGINT) AS changed_bins,
+       {_r('avg(abs(corrected_mph - baseline_mph))')} AS mean_abs_change,
+       {_r('max(abs(corrected_mph - baseline_mph))')} AS max_abs_change
+FROM corrected GROUP BY tilegroup, day_type, slot"""
 UNCORRECTABLE = _with(*STEP_TWO) + """
 SELECT c.tilegroup, c.segment_id,
        CASE WHEN NOT EXISTS (SELECT 1 FROM segments s WHERE s.segment_id = c.segment_id) THEN 'no_segment'
@@ -545,6 +551,7 @@ def by_query() -> dict[str, str]:
         "upsert_corrections": DELIVERY_PROFILES,
         "flag_counts_by_tile": FLAG_COUNTS,
         "correction_impact_by_segment": CORRECTION_IMPACT,
+        "correction_impact_by_slot": CORRECTION_IMPACT_BY_SLOT,
         "uncorrectable_candidates": UNCORRECTABLE,
         "write_stage": STAGE_REPORT,
     }
