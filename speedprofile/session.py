@@ -17,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    # Profiles are partitioned by (tilegroup, segment_id) for their windows; letting a join on
+    # (tilegroup, segment_id, bin) reuse that partitioning saves two shuffles in the correction.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 
