@@ -194,11 +194,15 @@ def publish_corrected_profiles(
     """
     inputs = Inputs.from_folder(spark, folder)
     profiles = corrected_profile_set(inputs, params)
-    expected, produced = inputs.baseline.count(), profiles.count()
-    if expected != produced:
-        raise PublishCheckError(f"corrected profiles have {produced} rows, the baseline {expected}")
     tiled.check_absent(spark, location, None, overwrite)
-    write_delivery(profiles, location, files_per_tile)
+    # Written first as an uncommitted run, so the check counts what was written instead of
+    # computing the profiles twice; readers see the run only once it is committed.
+    run = tiled.write_run(profiles, location, files_per_tile, bucket_by=("segment_id", "bin"))
+    written = tiled.run_report(spark, location, run).agg(F.sum("rows")).first()[0] or 0
+    expected = inputs.baseline.count()
+    if written != expected:
+        raise PublishCheckError(f"corrected profiles have {written} rows, the baseline {expected}; not published")
+    tiled.commit_run(spark, location, run)
     return read_delivery(spark, location)
 
 

@@ -117,22 +117,18 @@ def check_absent(spark: SparkSession, location: str, tiles: Iterable[int] | None
         raise OutputExistsError(f"{location}: output exists for tile groups {clash}; pass overwrite=True")
 
 
-def write_tiles(
+def write_run(
     df: DataFrame,
     location: str,
     files_per_tile: int = 1,
     sort_within: Sequence[str] = (),
     bucket_by: Sequence[str] = ("segment_id",),
-    commit_empty: Iterable[int] = (),
-) -> DataFrame:
-    """Write df partitioned by tile group into a new run and commit every tile written.
+) -> str:
+    """Write df partitioned by tile group into a new run, not yet visible to readers.
 
     At most files_per_tile files per tile: rows are hash-partitioned on the tile and a bucket of
-    `bucket_by`, so one tile is spread over at most that many writer tasks. commit_empty lists
-    tiles to commit with no rows, so an empty result still replaces what a tile held.
-    Returns the commit records (tilegroup, rows, files) of this run.
+    `bucket_by`, so one tile is spread over at most that many writer tasks. Returns the run id.
     """
-    spark = df.sparkSession
     run = "r" + uuid.uuid4().hex
     files_per_tile = max(1, int(files_per_tile))
     if files_per_tile == 1:
@@ -149,27 +145,53 @@ def write_tiles(
         .partitionBy("tilegroup", "run")
         .parquet(location)
     )
+    return run
+
+
+def run_report(spark: SparkSession, location: str, run: str) -> DataFrame:
+    """(tilegroup, rows, files) of what a run wrote, read back from storage."""
     raw = _raw(spark, location)
     if raw is None:  # nothing was written: the result had no rows
         raw = spark.createDataFrame([], "tilegroup int, run string")
-    written = (
+    return (
         raw.where(F.col("run") == run)
         .select("tilegroup", F.input_file_name().alias("_file"))
         .groupBy("tilegroup", "_file")
         .agg(F.count(F.lit(1)).alias("rows"))
         .groupBy("tilegroup")
-        .agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"))
+        .agg(F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("files"))
     )
+
+
+def commit_run(spark: SparkSession, location: str, run: str, commit_empty: Iterable[int] = ()) -> DataFrame:
+    """Make a run visible: one commit record per tile it wrote, and per tile in commit_empty
+    (committed with no rows, so an empty result still replaces what the tile held).
+    Returns the commit records (tilegroup, rows, files)."""
     stamp = time.time_ns()
-    empty = [(int(t), run, 0, 0, stamp) for t in commit_empty]
-    records = written.select(
-        F.col("tilegroup").cast("int"), F.lit(run).alias("run"), "rows", "files",
-        F.lit(stamp).alias("committed_at"),
+    records = run_report(spark, location, run).select(
+        F.col("tilegroup").cast("int"), F.lit(run).alias("run"), "rows", "files", F.lit(stamp).alias("committed_at")
     )
+    empty = [int(t) for t in commit_empty]
     if empty:
         have = {r.tilegroup for r in records.select("tilegroup").collect()}
-        extra = spark.createDataFrame([e for e in empty if e[0] not in have], COMMIT_SCHEMA)
+        extra = spark.createDataFrame([(t, run, 0, 0, stamp) for t in empty if t not in have], COMMIT_SCHEMA)
         records = records.unionByName(extra)
     records = records.cache()
     records.coalesce(1).write.mode("append").parquet(_join(location, COMMITS))
     return records.select("tilegroup", "rows", "files")
+
+
+def write_tiles(
+    df: DataFrame,
+    location: str,
+    files_per_tile: int = 1,
+    sort_within: Sequence[str] = (),
+    bucket_by: Sequence[str] = ("segment_id",),
+    commit_empty: Iterable[int] = (),
+) -> DataFrame:
+    """Write df partitioned by tile group into a new run and commit every tile written.
+
+    Returns the commit records (tilegroup, rows, files) of this run.
+    """
+    run = write_run(df, location, files_per_tile, sort_within, bucket_by)
+    return commit_run(df.sparkSession, location, run, commit_empty)

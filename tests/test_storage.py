@@ -84,3 +84,14 @@ def test_publish_and_upsert(spark, small, scratch):
     want = bag(published.where("tilegroup = 1")) + bag(plain.where("tilegroup <> 1"))
     assert bag(merged) == want
     assert bag(jobs.upsert_corrections(spark, small, location, [1])) == want
+
+
+def test_a_run_is_invisible_until_committed(spark, small, scratch):
+    rows = Inputs.from_folder(spark, small).baseline.select(
+        "tilegroup", "segment_id", "bin", F.lit(1).alias("speed_mph"), "points", "stddev", "week_count"
+    )
+    run = tiles.write_run(rows, scratch)
+    assert jobs.read_delivery(spark, scratch).count() == 0
+    assert tiles.tiles_with_data(spark, scratch) and not tiles.committed_tiles(spark, scratch)
+    tiles.commit_run(spark, scratch, run)
+    assert jobs.read_delivery(spark, scratch).count() == rows.count()
