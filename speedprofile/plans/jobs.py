@@ -176,7 +176,7 @@ def read_delivery(spark: SparkSession, location: str, lo: int | None = None, hi:
 
 def corrected_profile_set(inputs: Inputs, params: Params = DEFAULT) -> DataFrame:
     """The delivery rows: the whole baseline with corrected speeds where the job corrected them."""
-    one = step_one(inputs, params)
+    one = step_one(inputs, params, keep_target=True)
     corrections = correct_profiles(one.bin_stats, one.target, params)
     completed = complete_profiles(one.target, corrections)
     return to_delivery_schema(

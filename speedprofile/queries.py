@@ -370,7 +370,7 @@ def detect_and_correct(spark: SparkSession, folder: str) -> DataFrame:
 
 def _completed(spark: SparkSession, folder: str):
     i = _inputs(spark, folder)
-    one = step_one(i)
+    one = step_one(i, keep_target=True)
     corrections = co.correct_profiles(one.bin_stats, one.target)
     return pu.complete_profiles(one.target, corrections), one, i, corrections
 
