@@ -31,13 +31,14 @@ def new_attempt() -> str:
     return "a" + uuid.uuid4().hex
 
 
-def append(df: DataFrame, location: str, batch: int, attempt: str) -> None:
-    """Write one output of a micro-batch attempt (not yet visible to readers)."""
+def append(df: DataFrame, location: str, batch: int, attempt: str, by: tuple[str, ...] = ()) -> None:
+    """Write one output of a micro-batch attempt (not yet visible to readers), optionally also
+    partitioned by the columns `by` so readers can prune on them."""
     (
         df.withColumn("batch", F.lit(int(batch)).cast("bigint"))
         .withColumn("attempt", F.lit(attempt))
         .write.mode("append")
-        .partitionBy("batch", "attempt")
+        .partitionBy("batch", "attempt", *by)
         .parquet(location)
     )
 
@@ -61,9 +62,11 @@ def committed(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read(
-    spark: SparkSession, location: str, output: str, schema: T.StructType, before_batch: int | None = None
+    spark: SparkSession, location: str, output: str, schema: T.StructType, before_batch: int | None = None,
+    tiles: list[int] | None = None,
 ) -> DataFrame:
-    """Committed rows of one output, optionally only of batches before `before_batch`."""
+    """Committed rows of one output, optionally only of batches before `before_batch` and of the
+    given tile groups (a partition filter when the output is partitioned by tile group)."""
     path = f"{location.rstrip('/')}/{output}"
     live = committed(spark, location)
     if before_batch is not None:
@@ -75,4 +78,6 @@ def read(
         rows = spark.read.schema(full).option("basePath", path).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    if tiles is not None:
+        rows = rows.where(F.col("tilegroup").isin(tiles))
     return rows.join(F.broadcast(live), ["batch", "attempt"], "left_semi").select(*schema.fieldNames())

@@ -36,9 +36,12 @@ def start_quarantine_stream(readings: DataFrame, segments: DataFrame, location:
     def ingest(batch: DataFrame, batch_id: int) -> None:
         attempt = ledger.new_attempt()
         groups = batch.groupBy(*COLS).agg(F.count(F.lit(1)).alias("_n"))
-        seen = ledger.read(spark, location, SEEN, schemas.OBSERVATIONS, before_batch=batch_id).withColumn(
-            "_seen", F.lit(True)
-        )
+        # Readings already seen, read only for the tile groups of this batch (a short list, one
+        # entry per tile of the map): the ledger is partitioned by tile group.
+        tiles = [r.tilegroup for r in groups.select("tilegroup").distinct().collect()]
+        seen = ledger.read(
+            spark, location, SEEN, schemas.OBSERVATIONS, before_batch=batch_id, tiles=tiles
+        ).withColumn("_seen", F.lit(True))
         g = groups.join(seen, COLS, "left").join(
             checked_broadcast(known, params.broadcast_max_rows), "segment_id", "left"
         )
@@ -61,7 +64,7 @@ def start_quarantine_stream(readings: DataFrame, segments: DataFrame, location:
         )
         ledger.append(bad, f"{location}/{QUARANTINE}", batch_id, attempt)
         ledger.append(g.where(fresh & F.col("_known").isNotNull()).select(*COLS), f"{location}/{PASSED}", batch_id, attempt)
-        ledger.append(g.where(fresh).select(*COLS), f"{location}/{SEEN}", batch_id, attempt)
+        ledger.append(g.where(fresh).select(*COLS), f"{location}/{SEEN}", batch_id, attempt, by=("tilegroup",))
         ledger.commit(spark, location, batch_id, attempt)
 
     return (
