@@ -467,17 +467,6 @@ def publish_corrected_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return _out(jobs.publish_corrected_profiles(spark, folder, fresh_location(spark, "published")))
 
 
-def upsert_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """A fresh run for every tile merged into a profile set that holds the plain baseline."""
-    location = fresh_location(spark, "published")
-    i = _inputs(spark, folder)
-    jobs.write_delivery(pu.to_delivery_schema(
-        i.baseline.withColumn("corrected_mph", F.col("speed_mph")).withColumn("flag", F.lit(0))
-    ), location)
-    tiles = [r.tilegroup for r in i.baseline.select("tilegroup").distinct().collect()]
-    return _out(jobs.upsert_corrections(spark, folder, location, tiles))
-
-
 # ---- streaming ------------------------------------------------------------------------------
 
 

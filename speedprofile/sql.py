@@ -548,7 +548,6 @@ def by_query() -> dict[str, str]:
         "overlay_corrections": OVERLAID_PROFILES,
         "to_delivery_schema": DELIVERY_PROFILES,
         "publish_corrected_profiles": DELIVERY_PROFILES,
-        "upsert_corrections": DELIVERY_PROFILES,
         "flag_counts_by_tile": FLAG_COUNTS,
         "correction_impact_by_segment": CORRECTION_IMPACT,
         "correction_impact_by_slot": CORRECTION_IMPACT_BY_SLOT,
