@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from speedprofile.config import DEFAULT, KEY, Params
 from speedprofile.functions import weektime
 from speedprofile.functions.speed import kph_to_mph, ratio, reciprocal
-from speedprofile.operators.joins import checked_broadcast, join_per_segment
+from speedprofile.operators.joins import checked_broadcast, join_per_segment, spread_over_cores
 from speedprofile.operators.locale import _MAX_HOLIDAYS, holiday_days
 
 LOCALE_COLUMNS = ("time_zone", "country_code", "holiday_region_id")
@@ -32,7 +32,7 @@ def attach_locale(obs: DataFrame, locales: DataFrame, params: Params = DEFAULT)
     with their time zone, country and holiday region; repeated lookup rows multiply readings."""
     per_segment = locales.select(*KEY, *LOCALE_COLUMNS)
     return join_per_segment(
-        obs.select(*KEY, "speed_kph", "utc_minute"),
+        spread_over_cores(obs.select(*KEY, "speed_kph", "utc_minute")),
         per_segment,
         KEY,
         params.broadcast_max_rows,
@@ -44,7 +44,7 @@ def attach_segment_locale(obs: DataFrame, locales: DataFrame, params: Params = D
     """As attach_locale, but for lookups keyed by segment_id alone (every segment of a table)."""
     per_segment = locales.select("segment_id", *LOCALE_COLUMNS)
     return join_per_segment(
-        obs.select(*KEY, "speed_kph", "utc_minute"),
+        spread_over_cores(obs.select(*KEY, "speed_kph", "utc_minute")),
         per_segment,
         ["segment_id"],
         params.broadcast_max_rows,
