@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speedprofile.llm import contamination, lengths, licences, neighbours, warc, wavelet
+from speedprofile.llm import contamination, lengths, licences, near_duplicates, neighbours, toxicity, warc, wavelet
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +48,16 @@ def capture_history(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours by inner product of every 20th embedding."""
     return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of each document."""
+    return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from two thirds of the labels; the rest is held out."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit(docs, labels.filter(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
