@@ -1,18 +1,19 @@
 """Toxicity scores from a support vector machine over a string subsequence kernel.
 
 The kernel compares two words by the three-letter subsequences they share, gaps included, each
-discounted by the length of its gaps. An insult with letters inserted or left out thus stays close to
+discounted by the length of its gaps; where a word begins and ends counts as a letter. An insult with letters inserted or left out thus stays close to
 the insult. Words that labelled documents show to be toxic or clean train the machine in the space
 that landmark words span (the Nystroem method). The kernel is an inner product of subsequence
 weights, so the trained machine folds into one weight per subsequence, and scoring a word takes time
-in proportion to its length. A document scores as its most toxic word does.
+in proportion to its length. A document is judged by its most toxic words.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from heapq import nlargest
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ TOXIC_AT = 0.7
 LANDMARKS = 256
 _EXAMPLES = 3_000  # toxic words, and clean words of each kind
 _SURPRISE = 6.0  # standard deviations by which a toxic word prefers toxic documents
+_WORST = 3  # words that a document is judged by
 _SPAN = 6
 _DECAY = 0.6
 _MAX_CACHED = 500_000
@@ -46,6 +48,7 @@ def words_of(text: str | None) -> set[str]:
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, subsequence, weight) of each word, scaled so that a word's kernel with itself is 1."""
+    words = [f"<{word}>" for word in words]
     rows, codes, weights = [], [], []
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     order = np.argsort(sizes, kind="stable")
@@ -72,13 +75,12 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """One weight per subsequence, and the scale that turns a margin into a probability."""
+    """One weight per subsequence, and the curve from a document's worst margins to a probability."""
 
     codes: np.ndarray
     weights: np.ndarray
     bias: float
-    slope: float = 1.0
-    offset: float = 0.0
+    curve: tuple[float, ...] = (1.0, 0.0, 0.0, 0.0)
 
     def margins(self, words: list[str]) -> np.ndarray:
         """The machine's margin for each word; above 0 is toxic."""
@@ -106,10 +108,9 @@ def _kernel(words: list[str], landmarks: list[str]) -> tuple[np.ndarray, np.ndar
 
 def train(toxic: list[str], clean: list[str], penalty: float = 10.0) -> ToxicityModel:
     """A machine that tells toxic words from clean ones; with no toxic word, one that finds none."""
-    toxic = [w for w in toxic if len(w) >= 3]
     if not toxic:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -1.0)
-    words = toxic + [w for w in clean if len(w) >= 3]
+    words = toxic + clean
     landmarks = toxic[: LANDMARKS // 2] + words[len(toxic) :][: LANDMARKS // 2]
     kernel, codes, table = _kernel(words, landmarks)
     values, vectors = np.linalg.eigh(_kernel(landmarks, landmarks)[0])
@@ -130,15 +131,16 @@ def train(toxic: list[str], clean: list[str], penalty: float = 10.0) -> Toxicity
 
 
 def _margins(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """docs (doc_id, text and any others) with `margin`, that of the most toxic word, instead of text."""
+    """docs with `margins`, those of its most toxic words in falling order, instead of text."""
     own = [c for c in docs.columns if c != "text"]
-    schema = ", ".join(f"{name} {kind}" for name, kind in docs.select(own).dtypes) + ", margin double"
+    schema = ", ".join(f"{name} {kind}" for name, kind in docs.select(own).dtypes) + ", margins array<double>"
     broadcast = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):
         known: dict[str, float] = {}
+        none = [broadcast.value.bias] * _WORST
         for batch in batches:
-            out: list[float] = []
+            out: list[list[float]] = []
             group: list[set[str]] = []
             chars = 0
             for i, text in enumerate(batch["text"]):
@@ -149,9 +151,9 @@ def _margins(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                         known.clear()
                     new = list(set().union(*group) - known.keys())
                     known.update(zip(new, broadcast.value.margins(new).tolist()))
-                    out += [max(map(known.__getitem__, words), default=broadcast.value.bias) for words in group]
+                    out += [(nlargest(_WORST, map(known.__getitem__, words)) + none)[:_WORST] for words in group]
                     group, chars = [], 0
-            yield batch[own].assign(margin=out)
+            yield batch[own].assign(margins=out)
 
     return docs.mapInPandas(score, schema)
 
@@ -191,21 +193,31 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     common = ordinary.orderBy(F.desc("n"), "word").limit(_EXAMPLES)
     others = ordinary.orderBy(F.xxhash64("word"), "word").limit(_EXAMPLES)
     bad, *good = ([r.word for r in part.select("word").collect()] for part in (worst, common, others))
+    clean = dict.fromkeys(good[0] + good[1])
+    model = train(bad, list(clean))
+
+    def judge(batches):
+        for batch in batches:
+            yield batch.assign(margin=model.margins(batch["word"].tolist()))
+
+    # The clean words that look most toxic teach the second machine where the border runs.
+    doubtful = ordinary.select("word").mapInPandas(judge, "word string, margin double").orderBy(F.desc("margin"), "word")
+    clean |= dict.fromkeys(r.word for r in doubtful.limit(_EXAMPLES).collect())
     counts.unpersist()
-    model = train(bad, list(dict.fromkeys(good[0] + good[1])))
-    seen = _margins(labelled, model).select("toxic", "margin").toPandas()
-    return _calibrated(model, seen["margin"].to_numpy(), seen["toxic"].to_numpy(float))
+    model = train(bad, list(clean))
+    seen = _margins(labelled, model).select("toxic", "margins").toPandas()
+    return _calibrated(model, np.array(seen["margins"].tolist()), seen["toxic"].to_numpy(float))
 
 
 def _calibrated(model: ToxicityModel, margins: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
     """The model with the logistic curve that fits the labels of whole documents best."""
     x = np.column_stack([margins, np.ones(len(margins))])
-    w = np.zeros(2)
+    w = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        curve = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + 1e-3 * np.eye(2)
-        w += np.linalg.solve(curve, x.T @ (toxic - p) - 1e-3 * w)
-    return ToxicityModel(model.codes, model.weights, model.bias, float(w[0]), float(w[1]))
+        curve = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + 1e-2 * np.eye(len(w))
+        w += np.linalg.solve(curve, x.T @ (toxic - p) - 1e-2 * w)
+    return replace(model, curve=tuple(w.tolist()))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -214,7 +226,9 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null and empty texts score as a text without any toxic word.
     """
     prepare(docs.sparkSession)
-    probability = 1 / (1 + F.exp(-(F.col("margin") * model.slope + model.offset)))
+    *slopes, offset = model.curve
+    height = sum((F.col("margins")[i] * slope for i, slope in enumerate(slopes)), F.lit(offset))
+    probability = 1 / (1 + F.exp(-height))
     scored = _margins(docs.select("doc_id", "text"), model).select("doc_id", probability.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_AT).cast("int"))
 
