@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speedprofile.llm import contamination, lengths, licences, near_duplicates, neighbours, toxicity, warc, wavelet
+from speedprofile.llm import contamination, lengths, licences, near_duplicates, neighbours, repeats, toxicity, warc, wavelet
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +61,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = toxicity.fit(docs, labels.filter(~held_out))
     return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when passages that occurred earlier in the corpus go."""
+    return repeats.remove_repeats(_table(spark, folder, "documents"))

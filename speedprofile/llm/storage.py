@@ -51,6 +51,15 @@ def open_write(uri: str):
     return files.open_output_stream(path, compression=None)
 
 
+def put_file(uri: str, data: bytes) -> None:
+    """Write a file whole under a fixed name. Attempts of one task write equal files, so any may win."""
+    files, path = _resolve(uri)
+    draft = new_file(uri.rpartition("/")[0], ".part")
+    with open_write(draft) as out:
+        out.write(data)
+    files.move(_resolve(draft)[1], path)
+
+
 def open_read(uri: str):
     files, path = _resolve(uri)
     return files.open_input_file(path)
