@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speedprofile.llm import contamination, lengths, licences, near_duplicates, neighbours, repeats, toxicity, warc, wavelet
+from speedprofile.llm import contamination, lengths, licences, near_duplicates, neighbours, packing, repeats, toxicity, warc, wavelet
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +66,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when passages that occurred earlier in the corpus go."""
     return repeats.remove_repeats(_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents as token ids packed into sequences of 2048."""
+    return packing.pack(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=0)

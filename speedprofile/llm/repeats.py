@@ -297,3 +297,10 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     strings = written(strings.groupBy("bucket").applyInPandas(_match, _PART), "string-matches")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", text string" * with_text
     return phrases.union(strings).groupBy("block").applyInPandas(lambda rows: _clean(rows, with_text), schema)
+
+
+def drop_repeats(docs: DataFrame) -> DataFrame:
+    """The documents without passages that occurred earlier; those that lose all their text go."""
+    rest = remove_repeats(docs, with_text=True).filter("n_removed = 0 or text <> ''").select("doc_id", "text")
+    others = docs.drop("text").filter(F.col("doc_id").isNotNull())
+    return others.join(rest, "doc_id").select(docs.columns)
