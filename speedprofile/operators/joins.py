@@ -59,19 +59,17 @@ def join_per_segment(
     on = list(on)
     if row_count_at_most(per_segment, max_rows):
         return readings.join(F.broadcast(per_segment), on, how)
+    return salted_join(readings, per_segment, on, buckets, how)
+
+
+def salted_join(
+    readings: DataFrame, per_segment: DataFrame, on: Sequence[str], buckets: int, how: str = "inner"
+) -> DataFrame:
+    """The shuffle join of join_per_segment: a hot segment's rows spread over `buckets` keys."""
+    on = list(on)
     salted = readings.withColumn(
         _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in readings.columns]), F.lit(buckets)).cast("int")
     )
     replicated = per_segment.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return salted.join(replicated, on + [_SALT], how).drop(_SALT)
 
-
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """df spread round-robin over the session's cores when it arrives in fewer partitions.
-
-    A small input (a few files) is read by a few tasks; the per-reading work after it (time zone
-    conversion, joins, map-side aggregation) then runs on a few cores. Large inputs arrive in many
-    splits and pass through untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

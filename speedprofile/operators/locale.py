@@ -30,7 +30,7 @@ def holiday_days(holidays: DataFrame) -> DataFrame:
     Only rows with a holiday type and a date that is a valid yyyy-mm-dd after trimming count, so
     several types on one date never duplicate a reading.
     """
-    text = F.trim(F.col("holiday_date"))
+    text = F.trim(F.col("holiday_date"), F.lit(" \t\r\n\f\v"))
     day = F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
     return (
         holidays.where(F.col("holiday_type_id").isNotNull())

@@ -3,9 +3,9 @@
 The readings table is by far the largest input, and one segment may own a large share of it.
 The summary therefore never groups or windows raw readings by segment alone. Readings are first
 reduced, with map-side combining, to counts per (segment, country, bin, usability, speed). The
-segment's exact 85th percentile is a weighted percentile over those counts, and the trim and the
-reciprocal sums run on the reduced rows. Per segment the reduced rows are bounded by bins times
-distinct speed values, however many readings arrive.
+segment's exact 85th percentile is found in those counts band by band of speed, and joined back to
+them over several keys per segment, so no task gathers all rows of a segment, however finely speeds
+are measured.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from speedprofile.config import DEFAULT, KEY, Params
 from speedprofile.functions import weektime
 from speedprofile.functions.speed import kph_to_mph, ratio, reciprocal
-from speedprofile.operators.joins import checked_broadcast, join_per_segment, spread_over_cores
+from speedprofile.operators.joins import checked_broadcast, join_per_segment, materialize, salted_join
 from speedprofile.operators.locale import _MAX_HOLIDAYS, holiday_days
 
 LOCALE_COLUMNS = ("time_zone", "country_code", "holiday_region_id")
@@ -32,7 +32,7 @@ def attach_locale(obs: DataFrame, locales: DataFrame, params: Params = DEFAULT)
     with their time zone, country and holiday region; repeated lookup rows multiply readings."""
     per_segment = locales.select(*KEY, *LOCALE_COLUMNS)
     return join_per_segment(
-        spread_over_cores(obs.select(*KEY, "speed_kph", "utc_minute")),
+        obs.select(*KEY, "speed_kph", "utc_minute"),
         per_segment,
         KEY,
         params.broadcast_max_rows,
@@ -44,7 +44,7 @@ def attach_segment_locale(obs: DataFrame, locales: DataFrame, params: Params = D
     """As attach_locale, but for lookups keyed by segment_id alone (every segment of a table)."""
     per_segment = locales.select("segment_id", *LOCALE_COLUMNS)
     return join_per_segment(
-        spread_over_cores(obs.select(*KEY, "speed_kph", "utc_minute")),
+        obs.select(*KEY, "speed_kph", "utc_minute"),
         per_segment,
         ["segment_id"],
         params.broadcast_max_rows,
@@ -163,9 +163,38 @@ def with_weighted_percentile(counts: DataFrame, q: float, out: str = "p85_mph")
     )
 
 
+def segment_percentile(counts: DataFrame, q: float) -> DataFrame:
+    """(tilegroup, segment_id, p85_mph): the exact percentile of speed_mph, each speed weighted by n.
+
+    Speeds are first counted per band of 1 mph. Only the bands that hold the two readings around the
+    percentile are then looked at speed by speed.
+    """
+    speeds = (
+        counts.where(F.col("speed_mph").isNotNull())
+        .groupBy(*KEY, F.floor("speed_mph").alias("band"), "speed_mph")
+        .agg(F.sum("n").alias("n"))
+    )
+    in_order = Window.partitionBy(*KEY).orderBy("band")
+    place = (F.sum("n").over(Window.partitionBy(*KEY)) - 1) * F.lit(q)
+    bands = (
+        speeds.groupBy(*KEY, "band")
+        .agg(F.sum("n").alias("n"))
+        .select(*KEY, "band", "n", F.sum("n").over(in_order).alias("upto"), place.alias("place"))
+        .where((F.col("upto") > F.floor("place")) & (F.col("upto") - F.col("n") <= F.ceil("place")))
+        .select(*KEY, "band", (F.col("upto") - F.col("n")).alias("before"), "place")
+    )
+    rising = Window.partitionBy(*KEY, "band").orderBy("speed_mph")
+    near = speeds.join(bands, [*KEY, "band"]).withColumn("upto", F.col("before") + F.sum("n").over(rising))
+    below = F.min(F.when(F.col("upto") > F.floor("place"), F.col("speed_mph")))
+    above = F.min(F.when(F.col("upto") > F.ceil("place"), F.col("speed_mph")))
+    share = F.first("place") - F.floor(F.first("place"))
+    return near.groupBy(*KEY).agg((below * (1 - share) + above * share).alias("p85_mph"))
+
+
 def bins_from_counts(counts: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Trim, then harmonic sums per (segment, country, bin), from speed_counts rows."""
-    kept = with_weighted_percentile(counts, params.quantile).where(
+    limits = segment_percentile(counts, params.quantile)
+    kept = salted_join(counts, limits, KEY, params.salt_buckets).where(
         F.col("usable") & (ratio(F.col("speed_mph"), F.col("p85_mph")) <= F.lit(params.trim_ratio))
     )
     return finish_bins(
@@ -248,7 +277,7 @@ def trim_high_outliers(readings: DataFrame, params: Params = DEFAULT) -> DataFra
 
     Null speeds and segments with a null or zero percentile drop; slow readings always pass.
     """
-    p85 = segment_reading_percentile(readings, params.quantile)
+    p85 = materialize(segment_reading_percentile(readings, params.quantile))
     rows = join_per_segment(
         readings.select(*KEY, kph_to_mph(F.col("speed_kph")).alias("speed_mph"), "utc_minute"),
         p85,

@@ -28,8 +28,9 @@ def _sub(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}"
 
 
-def _tile_range(lo: int | None, hi: int | None) -> Iterable[int] | None:
-    return None if lo is None or hi is None else range(int(lo), int(hi) + 1)
+def _staged_tiles(spark: SparkSession, location: str, lo: int | None, hi: int | None) -> set[int]:
+    """Tiles of lo..hi with staged output of either kind."""
+    return {t for name in (BIN_STATS, TARGET) for t in tiled.existing_tiles(spark, _sub(location, name), lo, hi)}
 
 
 def order_bin_stats(bin_stats: DataFrame) -> DataFrame:
@@ -46,17 +47,19 @@ def write_stage(
 ) -> DataFrame:
     """Write both step-one results tile-partitioned; report (output, tilegroup, rows, files).
 
-    Fails when any tile (of `tiles`, or any at all) already has staged output, unless overwrite.
+    Fails when any tile (of `tiles`, or any at all) already has staged output, unless overwrite,
+    which replaces all of them, with nothing where the new results have no rows.
     Bin statistics are sorted by day type, then slot, within each tile.
     """
     spark = bin_stats.sparkSession
     tiles = None if tiles is None else list(tiles)
     for name in (BIN_STATS, TARGET):
         tiled.check_absent(spark, _sub(location, name), tiles, overwrite)
+    replaced = sorted(_staged_tiles(spark, location, None, None) if tiles is None else tiles) if overwrite else []
     stats = tiled.write_tiles(
-        bin_stats, _sub(location, BIN_STATS), files_per_tile, sort_within=("day_type", "slot")
+        bin_stats, _sub(location, BIN_STATS), files_per_tile, sort_within=("day_type", "slot"), commit_empty=replaced
     )
-    targ = tiled.write_tiles(target, _sub(location, TARGET), files_per_tile)
+    targ = tiled.write_tiles(target, _sub(location, TARGET), files_per_tile, commit_empty=replaced)
     return stats.select(F.lit(BIN_STATS).alias("output"), "*").unionByName(
         targ.select(F.lit(TARGET).alias("output"), "*")
     )
@@ -95,8 +98,11 @@ def segment_filtering_job(
     from dataclasses import replace
 
     params = replace(params, holiday_years=holiday_years) if holiday_years is not None else params
+    staged = _staged_tiles(spark, location, lo, hi)
+    for name in (BIN_STATS, TARGET):
+        tiled.check_absent(spark, _sub(location, name), staged, overwrite)
     one = step_one(Inputs.from_folder(spark, folder, lo, hi), params)
-    write_stage(one.bin_stats, one.target, location, files_per_tile, overwrite, _tile_range(lo, hi))
+    write_stage(one.bin_stats, one.target, location, files_per_tile, overwrite, staged)
     return read_stage(spark, location, lo, hi).bin_stats
 
 
@@ -106,10 +112,14 @@ def write_corrections(
 ) -> DataFrame:
     """Write corrections tile-partitioned, at most files_per_tile files per tile.
 
-    Returns (tilegroup, rows, files) per tile written. Fails on existing tiles unless overwrite.
+    Returns (tilegroup, rows, files) per tile written. Fails on existing tiles unless overwrite,
+    which also empties those of `tiles` that no longer have corrections.
     """
     spark = corrections.sparkSession
-    tiled.check_absent(spark, location, None if tiles is None else list(tiles), overwrite)
+    tiles = None if tiles is None else list(tiles)
+    tiled.check_absent(spark, location, tiles, overwrite)
+    if overwrite and not commit_empty:
+        commit_empty = sorted(tiled.existing_tiles(spark, location) if tiles is None else tiles)
     return tiled.write_tiles(
         corrections, location, files_per_tile, bucket_by=("segment_id", "bin"), commit_empty=commit_empty
     )
@@ -130,9 +140,11 @@ def correction_job(
     params: Params = DEFAULT,
 ) -> DataFrame:
     """Step two for tiles lo..hi from staged data only; writes and returns the corrections."""
+    present = tiled.existing_tiles(spark, location, lo, hi)
+    tiled.check_absent(spark, location, present, overwrite)
     staged = read_stage(spark, stage, lo, hi)
     corrections = correct_profiles(staged.bin_stats, staged.target, params)
-    write_corrections(corrections, location, files_per_tile, overwrite, _tile_range(lo, hi))
+    write_corrections(corrections, location, files_per_tile, overwrite, present)
     return read_corrections(spark, location, lo, hi)
 
 
@@ -185,16 +197,16 @@ def corrected_profile_set(inputs: Inputs, params: Params = DEFAULT) -> DataFrame
 
 
 def publish_corrected_profiles(
-    spark: SparkSession, folder: str, location: str, files_per_tile: int = 1, overwrite: bool = False,
+    spark: SparkSession, folder: str, location: str, files_per_tile: int = 16, overwrite: bool = False,
     params: Params = DEFAULT,
 ) -> DataFrame:
     """Produce, check and write the corrected profile set; return it as written.
 
     The row count must equal the baseline's before anything is written.
     """
+    tiled.check_absent(spark, location, None, overwrite)
     inputs = Inputs.from_folder(spark, folder)
     profiles = corrected_profile_set(inputs, params)
-    tiled.check_absent(spark, location, None, overwrite)
     # Written first as an uncommitted run, so the check counts what was written instead of
     # computing the profiles twice; readers see the run only once it is committed.
     run = tiled.write_run(profiles, location, files_per_tile, bucket_by=("segment_id", "bin"))
@@ -202,12 +214,12 @@ def publish_corrected_profiles(
     expected = inputs.baseline.count()
     if written != expected:
         raise PublishCheckError(f"corrected profiles have {written} rows, the baseline {expected}; not published")
-    tiled.commit_run(spark, location, run)
+    tiled.commit_run(spark, location, run, commit_empty=sorted(tiled.committed_tiles(spark, location)))
     return read_delivery(spark, location)
 
 
 def upsert_corrections(
-    spark: SparkSession, folder: str, location: str, tiles: Iterable[int], files_per_tile: int = 1,
+    spark: SparkSession, folder: str, location: str, tiles: Iterable[int], files_per_tile: int = 16,
     params: Params = DEFAULT,
 ) -> DataFrame:
     """Replace tiles `tiles` of a published profile set with a fresh run; keep all other tiles.
@@ -222,6 +234,13 @@ def upsert_corrections(
     return read_delivery(spark, location)
 
 
+def write_validated(passed: DataFrame, quarantined: DataFrame, location: str) -> DataFrame:
+    """Write passed and quarantined rows to folders of those names; return the quarantine as written."""
+    passed.write.mode("errorifexists").parquet(_sub(location, "passed"))
+    quarantined.write.mode("errorifexists").parquet(_sub(location, "quarantine"))
+    return quarantined.sparkSession.read.schema(quarantined.schema).parquet(_sub(location, "quarantine"))
+
+
 def validate_inputs(spark: SparkSession, folder: str, location: str, params: Params = DEFAULT) -> DataFrame:
     """Split both fact tables into passed and quarantined rows and write all four datasets.
 

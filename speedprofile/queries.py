@@ -116,8 +116,11 @@ def profile_bin_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile rows quarantined with the first broken rule."""
-    return _out(qu.validate_baseline(facts.read_baseline(spark, _path(folder, "baseline"))))
+    """Split the profile rows into passed and quarantined ones, write both, and return the
+    quarantine with the first broken rule."""
+    b = facts.read_baseline(spark, _path(folder, "baseline"))
+    location = fresh_location(spark, "validated-baseline")
+    return _out(jobs.write_validated(qu.passed_baseline(b), qu.validate_baseline(b), location))
 
 
 def approx_detect_peaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +251,8 @@ def observation_quality_by_segment(spark: SparkSession, folder: str) -> DataFram
 def validate_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Readings quarantined with the first broken rule."""
     i = _inputs(spark, folder)
-    return _out(qu.validate_observations(i.observations, i.segments))
+    passed, quarantined = (f(i.observations, i.segments) for f in (qu.passed_observations, qu.validate_observations))
+    return _out(jobs.write_validated(passed, quarantined, fresh_location(spark, "validated-observations")))
 
 
 def approx_segment_p85(spark: SparkSession, folder: str) -> DataFrame:

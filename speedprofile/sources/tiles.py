@@ -83,8 +83,10 @@ def tiles_with_data(spark: SparkSession, location: str) -> set[int]:
     return {r.tilegroup for r in raw.select("tilegroup").distinct().collect()}
 
 
-def existing_tiles(spark: SparkSession, location: str) -> set[int]:
-    return committed_tiles(spark, location) | tiles_with_data(spark, location)
+def existing_tiles(spark: SparkSession, location: str, lo: int | None = None, hi: int | None = None) -> set[int]:
+    """Tile groups of lo..hi with any output; an open end has no limit."""
+    found = committed_tiles(spark, location) | tiles_with_data(spark, location)
+    return {t for t in found if (lo is None or t >= lo) and (hi is None or t <= hi)}
 
 
 def read_tiles(
@@ -92,8 +94,8 @@ def read_tiles(
 ) -> DataFrame:
     """The committed rows of tiles lo..hi, in the declared column order and types.
 
-    Committed runs are a small table (tiles x runs), broadcast so Spark prunes the data files of
-    every other run and tile before reading them.
+    There is one committed run per tile at most, so their names go into the filter as values and the
+    files of superseded runs are never opened.
     """
     raw = _raw(spark, location)
     if raw is None:
@@ -103,6 +105,7 @@ def read_tiles(
         raw, commits = raw.where(F.col("tilegroup") >= lo), commits.where(F.col("tilegroup") >= lo)
     if hi is not None:
         raw, commits = raw.where(F.col("tilegroup") <= hi), commits.where(F.col("tilegroup") <= hi)
+    raw = raw.where(F.col("run").isin([r.run for r in commits.select("run").distinct().collect()]))
     rows = raw.join(F.broadcast(commits), ["tilegroup", "run"], "left_semi")
     return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -130,21 +133,16 @@ def write_run(
     `bucket_by`, so one tile is spread over at most that many writer tasks. Returns the run id.
     """
     run = "r" + uuid.uuid4().hex
+    df = df.withColumn("run", F.lit(run)).withColumn("tilegroup", F.format_string("%05d", F.col("tilegroup")))
     files_per_tile = max(1, int(files_per_tile))
     if files_per_tile == 1:
         out = df.repartition("tilegroup")
     else:
         bucket = F.pmod(F.xxhash64(*[F.col(c) for c in bucket_by]), F.lit(files_per_tile))
         out = df.repartition(F.col("tilegroup"), bucket)
-    if sort_within:
-        out = out.sortWithinPartitions("tilegroup", *sort_within)
-    (
-        out.withColumn("run", F.lit(run))
-        .withColumn("tilegroup", F.format_string("%05d", F.col("tilegroup")))
-        .write.mode("append")
-        .partitionBy("tilegroup", "run")
-        .parquet(location)
-    )
+    # Sorted by the folder columns first, which the writer asks for, so that it keeps this order.
+    out = out.sortWithinPartitions("tilegroup", "run", *sort_within)
+    out.write.mode("append").partitionBy("tilegroup", "run").parquet(location)
     return run
 
 

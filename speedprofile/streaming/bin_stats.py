@@ -9,6 +9,7 @@ all readings received so far. Late and out-of-order readings simply add counts;
 
 from __future__ import annotations
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -36,13 +37,24 @@ COUNT_SCHEMA = T.StructType(
 
 
 def reading_stream(
-    spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Readings arriving as Parquet files in `folder` whose names match `pattern`, oldest first."""
-    reader = spark.readStream.schema(schemas.OBSERVATIONS).option("pathGlobFilter", pattern)
+    """Readings of the table at `path`, oldest file first: one Parquet file, or a folder of them,
+    plain or partitioned by tile group."""
+    reader = spark.readStream.schema(schemas.OBSERVATIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    # A stream reads folders; a pattern that matches one file alone stands for that file.
+    return reader.parquet(path if _is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Only a folder is accepted as the base of partition folders."""
+    try:
+        spark.read.schema(schemas.OBSERVATIONS).option("basePath", path).parquet(path)
+    except IllegalArgumentException:
+        return False
+    return True
 
 
 def start_bin_stats_stream(
@@ -100,7 +112,7 @@ def run_bin_stats_stream(
     inputs = Inputs.from_folder(spark, folder)
     candidates = materialize(candidates_from_baseline(inputs.baseline, params))
     enriched = materialize(enrich_segments(candidates, inputs.segments, inputs.process_groups))
-    readings = reading_stream(spark, folder, "observations.parquet", max_files_per_trigger)
+    readings = reading_stream(spark, f"{folder.rstrip('/')}/observations.parquet", max_files_per_trigger)
     query = start_bin_stats_stream(readings, enriched, inputs.holidays, location, params)
     query.awaitTermination()
     return current_bin_stats(spark, location, params)

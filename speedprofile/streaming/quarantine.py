@@ -94,6 +94,6 @@ def run_quarantine_stream(
 ) -> QuarantineResult:
     """Stream `<folder>/observations.parquet` through validation and return both outputs."""
     segments = read_segments(spark, f"{folder.rstrip('/')}/segments.parquet")
-    readings = reading_stream(spark, folder, "observations.parquet", max_files_per_trigger)
+    readings = reading_stream(spark, f"{folder.rstrip('/')}/observations.parquet", max_files_per_trigger)
     start_quarantine_stream(readings, segments, location, params).awaitTermination()
     return results(spark, location)
