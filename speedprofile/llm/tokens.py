@@ -14,12 +14,13 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 _LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+_MARKS = '.,!?;:#$%&*()"'
 # Pieces that encode on their own, wherever they stand: a Latin word with the space before it, the
 # marks that close it, a single line break before a word, or else all up to the next white space.
 _PIECES = re.compile(
-    rf" ?[{_LATIN}]+(?![^\s.,!?;:])|[.,!?;:]+(?![^\s{_LATIN}])|\n(?=[{_LATIN}])|\s*\S+|\s+"
+    rf" ?[{_LATIN}]+(?![^\s{_MARKS}])|[{_MARKS}]+(?![^\s{_LATIN}])|\n(?=[{_LATIN}])|\s*\S+|\s+"
 )
-_ODD_SPACE = re.compile(r"[\x1c-\x1f]")
+_ODD_SPACE = "\x1c\x1d\x1e\x1f"
 _WORD = re.compile(rf" ?[{_LATIN}]+")
 _LETTERS = [chr(c) for c in range(ord("A"), ord("ÿ") + 1) if re.fullmatch(f"[{_LATIN}]", chr(c))]
 _MAX_CACHED = 700_000
@@ -64,7 +65,7 @@ class TextEncoder:
         yield from self._encode_group(group)
 
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
-        split = [None if _ODD_SPACE.search(t) else _PIECES.findall(t) for t in texts]
+        split = [None if any(c in t for c in _ODD_SPACE) else _PIECES.findall(t) for t in texts]
         self._learn(set().union(*(pieces for pieces in split if pieces)))
         for text, pieces in zip(texts, split):
             if pieces is None:

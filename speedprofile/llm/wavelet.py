@@ -187,5 +187,6 @@ def read_documents(manifest: DataFrame) -> DataFrame:
                 sums = [zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pd.DataFrame({"doc_id": beside["doc_ids"], "start": starts + start, "n_tokens": ends - starts, "ids_crc32": sums})
 
-    spread = manifest.select("path", "start").repartition("path")
+    partitions = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = manifest.select("path", "start").repartition(partitions, "path")  # few bytes, much work
     return spread.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
