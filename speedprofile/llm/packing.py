@@ -150,7 +150,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY)
     counts = written(pieces.groupBy("length", "part").agg(F.count("*").alias("n")), "piece-counts")
     # At most one row per length that a sequence can hold.
     histogram = {row.length: row.n for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    slots = spark.sparkContext.broadcast({length: rows for length, rows in plan(histogram, capacity).groupby("length")})
+    slots = spark.sparkContext.broadcast({name: column.to_numpy(np.int64) for name, column in plan(histogram, capacity).items()})
 
     # Pieces of one length are numbered within their part, then on from all parts before it.
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -159,15 +159,14 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY)
     numbered = pieces.withColumn("number", F.row_number().over(within) - 1).join(earlier, ["length", "part"])
 
     def place(batches):
+        table = slots.value
+        starts = table["length"] << 48 | table["first"]
         for batch in batches:
-            for length, rows in batch.groupby("length"):
-                table = slots.value[length]
-                number = rows["number"].to_numpy()
-                slot = table.iloc[np.searchsorted(table["first"].to_numpy(), number, side="right") - 1]
-                i, copies = number - slot["first"].to_numpy(), slot["copies"].to_numpy()
-                yield rows.drop(columns="number").assign(
-                    sequence_id=slot["sequence"].to_numpy() + i // copies, offset=slot["offset"].to_numpy() + i % copies * length
-                )
+            length, number = batch["length"].to_numpy(), batch["number"].to_numpy()
+            slot = np.searchsorted(starts, length << 48 | number, side="right") - 1
+            i, copies = number - table["first"][slot], table["copies"][slot]
+            sequence, offset = table["sequence"][slot] + i // copies, table["offset"][slot] + i % copies * length
+            yield batch.drop(columns="number").assign(sequence_id=sequence, offset=offset)
 
     kept = ["doc_id", "piece", "start", "length", "ids_crc32"]
     ready = numbered.select(*kept, (F.col("number") + F.col("earlier")).alias("number"))

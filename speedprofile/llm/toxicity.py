@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from heapq import nlargest
 
 import numpy as np
@@ -33,10 +33,11 @@ _SPAN = 6
 _DECAY = 0.6
 _MAX_CACHED = 500_000
 _GROUP_CHARS = 2_000_000
+_AT_ONCE = 20_000  # words
 
-# Characters put between the letters of a word, and spaces between single letters.
-_INSERTED = re.compile(r"(?<=\w)[^\w\s]+(?=\w)")
-_SPACED = re.compile(r"(?<=\b\w) (?=\w\b)")
+# Characters put before or between the letters of a word, and spaces between single letters.
+_INSERTED = re.compile(r"[^\w\s]+(?=\w)")
+_SPACED = re.compile(r" (?=\w\b)(?<=\b\w )")
 _WORD = re.compile(r"\w+")
 
 
@@ -49,7 +50,8 @@ def words_of(text: str | None) -> set[str]:
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, subsequence, weight) of each word, scaled so that a word's kernel with itself is 1."""
     words = [f"<{word}>" for word in words]
-    rows, codes, weights = [], [], []
+    # Word, letters and gap length in one number each, so that one sort brings equal subsequences together.
+    keys = [np.zeros(0, np.int64)]
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     order = np.argsort(sizes, kind="stable")
     order = order[sizes[order] >= 3]
@@ -60,16 +62,13 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             fits = np.arange(wide - last) + last < sizes[part][:, None]
             for middle in range(1, last):
                 code = letters[:, : wide - last] << 26 | letters[:, middle : wide - last + middle] << 13 | letters[:, last:]
-                codes.append(code[fits])
-                rows.append(np.broadcast_to(part[:, None], fits.shape)[fits])
-                weights.append(np.full(len(codes[-1]), _DECAY ** (last - 2)))
-    if not rows:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    row, code, weight = map(np.concatenate, (rows, codes, weights))
-    order = np.lexsort((code, row))
-    row, code, weight = row[order], code[order], weight[order]
-    first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (code[1:] != code[:-1])]))
-    row, code, weight = row[first], code[first], np.add.reduceat(weight, first)
+                keys.append((part[:, None] << 41 | code << 2 | last - 2)[fits])
+    key = np.sort(np.concatenate(keys))
+    if not len(key):
+        return key, key, np.zeros(0)
+    first = np.flatnonzero(np.diff(key >> 2, prepend=-1))
+    weight = np.add.reduceat((_DECAY ** np.arange(_SPAN - 2))[key & 3], first)
+    row, code = key[first] >> 41, key[first] >> 2 & (1 << 39) - 1
     return row, code, weight / np.sqrt(np.bincount(row, weight**2, len(words)))[row]
 
 
@@ -81,9 +80,13 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
     curve: tuple[float, ...] = (1.0, 0.0, 0.0, 0.0)
+    # Margins of words met before; a worker keeps them from task to task.
+    known: dict[str, float] = field(default_factory=dict, compare=False)
 
     def margins(self, words: list[str]) -> np.ndarray:
         """The machine's margin for each word; above 0 is toxic."""
+        if len(words) > _AT_ONCE:
+            return np.concatenate([self.margins(words[i : i + _AT_ONCE]) for i in range(0, len(words), _AT_ONCE)])
         out = np.full(len(words), self.bias)
         if len(self.codes):
             row, code, weight = subsequences(words)
@@ -102,7 +105,12 @@ def _kernel(words: list[str], landmarks: list[str]) -> tuple[np.ndarray, np.ndar
     at = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
     known = codes[at] == code
     kernel = np.zeros((len(words), len(landmarks)))
-    np.add.at(kernel, row[known], weight[known, None] * table[at[known]])
+    row, weight, at = row[known], weight[known], at[known]
+    for start in range(0, len(row), 20_000):  # a part at a time bounds the memory
+        part = slice(start, start + 20_000)
+        first = np.flatnonzero(np.diff(row[part], prepend=-1))
+        if len(first):
+            kernel[row[part][first]] += np.add.reduceat(weight[part, None] * table[at[part]], first)
     return kernel, codes, table
 
 
@@ -137,7 +145,7 @@ def _margins(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     broadcast = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):
-        known: dict[str, float] = {}
+        known = broadcast.value.known
         none = [broadcast.value.bias] * _WORST
         for batch in batches:
             out: list[list[float]] = []
