@@ -139,8 +139,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, group_id) for every document: group_id is the smallest doc_id of its group.
 
     Documents with equal multisets are one node, however many there are. In a bucket of documents
-    that agree in a band, each is compared with the smallest and the largest doc_id rather than
-    with all others; documents share several bands, so they meet several partners. A null text or
+    that agree in a band, each is compared with four others rather than with all: the smallest and
+    the largest doc_id, and two that a hash picks anew in every band. Near duplicates share about
+    ten bands, so each meets many partners of a large group. A null text or
     one without words is a group of its own, as is a document without near duplicates. Rows without
     doc_id are left out, and rows that repeat one give one row.
     """
@@ -149,8 +150,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed = written(signatures(docs), "signatures")
     nodes = signed.groupBy("content").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
     keys = written(nodes.select("content", "node", F.explode("bands").alias("key")), "band-keys")
-    buckets = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("last > first")
-    met = keys.join(buckets, "key").select("node", F.explode(F.array("first", "last")).alias("other"))
+    drawn = F.xxhash64("key", "node")
+    partners = F.array(F.min("node"), F.max("node"), F.min_by("node", drawn), F.max_by("node", drawn))
+    buckets = keys.groupBy("key").agg(partners.alias("partners")).filter("partners[1] > partners[0]")
+    met = keys.join(buckets, "key").select("node", F.explode("partners").alias("other"))
     pairs = met.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).filter("a > b").distinct()
     groups = _joined(written(_verified(written(pairs, "pairs"), docs), "links"))
     members = signed.groupBy("content", "doc_id").agg(F.lit(1)).drop("1")
