@@ -1,11 +1,10 @@
 """Learn a trim ratio per road class from the readings themselves.
 
 The trim drops readings above a fixed multiple (1.25) of their segment's 85th-percentile speed.
-Slower roads scatter more around their percentile, so one multiple trims them harder. Here the
-ratio of every reading to its segment's percentile is bucketed per functional road class, and
-each class gets the smallest bucket edge that keeps `keep_share` of its readings. Classes are
-then made non-decreasing from freeway (frc 1) to local road (frc 5), so a slower class never gets
-a lower limit than a faster one.
+Speeds on slower roads scatter more, so one multiple trims them harder. Here a class's normal
+spread is how far its median reading lies below that percentile; both stay put when a few readings
+are far too high. The fastest class keeps the fixed multiple, and every other class gets as many of
+its own spreads above the percentile as that leaves the fastest one.
 """
 
 from __future__ import annotations
@@ -15,53 +14,57 @@ from pyspark.sql import functions as F
 
 from speedprofile.config import DEFAULT, KEY, Params
 from speedprofile.functions.speed import kph_to_mph, ratio
-from speedprofile.operators.observe import with_weighted_percentile
+from speedprofile.operators.joins import join_per_segment, materialize
+from speedprofile.operators.observe import segment_percentile
 
 
 def tune_trim_ratio_by_road_class(
-    obs: DataFrame,
-    segments: DataFrame,
-    keep_share: float = 0.995,
-    bucket: float = 0.01,
-    params: Params = DEFAULT,
+    obs: DataFrame, segments: DataFrame, baseline: DataFrame, params: Params = DEFAULT
 ) -> DataFrame:
-    """One row per road class: readings, segments, share trimmed at the default limit, learned ratio."""
-    counts = with_weighted_percentile(
+    """One row per road class: segments, readings, typical speed, spread and the learned ratio.
+
+    Classes are ordered by the mean speed of their profiles, those without a profile last. A slower
+    class never gets a lower ratio than a faster one, and none gets less than the fixed multiple.
+    """
+    counts = (
         obs.where(F.col("speed_kph").isNotNull())
         .groupBy(*KEY, "speed_kph")
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("speed_mph", kph_to_mph(F.col("speed_kph"))),
-        params.quantile,
+        .select(*KEY, "n", kph_to_mph(F.col("speed_kph")).alias("speed_mph"))
     )
     classes = segments.where(F.col("frc").isNotNull()).select("segment_id", "frc").distinct()
+    limits = segment_percentile(counts, params.quantile).where("p85_mph > 0")
+    per_segment = materialize(limits.join(classes, "segment_id").select(*KEY, "frc", "p85_mph"))
+    rated = join_per_segment(counts, per_segment, KEY, params.broadcast_max_rows, params.salt_buckets)
     r = ratio(F.col("speed_mph"), F.col("p85_mph"))
-    rated = (
-        counts.where(r.isNotNull())
-        .join(classes, "segment_id")
-        .select(
-            "frc", *KEY, "n",
-            (F.ceil(r / F.lit(bucket)) * F.lit(bucket)).alias("edge"),
-            (r > F.lit(params.trim_ratio)).alias("above"),
+    above = r > F.lit(params.trim_ratio)
+    measured = (
+        rated.groupBy("frc", F.round(r, 3).alias("ratio"), above.alias("above"))
+        .agg(F.sum("n").alias("n"))
+        .groupBy("frc")
+        .agg(
+            F.sum("n").alias("readings"),
+            (F.sum(F.when(F.col("above"), F.col("n")).otherwise(0)) / F.sum("n")).alias("share_above_default"),
+            (1 - F.percentile("ratio", 0.5, F.col("n"))).alias("spread"),
         )
     )
-    per_edge = rated.groupBy("frc", "edge").agg(F.sum("n").alias("n"))
-    cum = Window.partitionBy("frc").orderBy("edge").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("frc")
-    learned = (
-        per_edge.withColumn("share", F.sum("n").over(cum) / F.sum("n").over(whole))
-        .where(F.col("share") >= F.lit(keep_share))
+    typical = (
+        baseline.groupBy(*KEY).agg(F.avg("speed_mph").alias("speed_mph"))
+        .join(classes, "segment_id")
         .groupBy("frc")
-        .agg(F.min("edge").alias("raw_ratio"))
-    )
-    summary = rated.groupBy("frc").agg(
-        F.sum("n").cast("bigint").alias("readings"),
-        F.countDistinct(*KEY).alias("segments"),
-        (F.sum(F.when(F.col("above"), F.col("n")).otherwise(0)) / F.sum("n")).alias("share_above_default"),
+        .agg(F.avg("speed_mph").alias("typical_mph"))
     )
-    # One row per road class here, so ordering all classes in one window is trivially small.
-    slower = Window.orderBy("frc").rowsBetween(Window.unboundedPreceding, 0)
+    # One row per road class from here on, so one window over all of them is small.
+    by_speed = Window.orderBy(F.desc_nulls_last("typical_mph"), "frc")
+    fastest = F.first("spread").over(by_speed)
+    scaled = 1 + F.lit(params.trim_ratio - 1) * F.col("spread") / F.when(fastest > 0, fastest)
     return (
-        summary.join(learned, "frc", "left")
-        .withColumn("learned_ratio", F.round(F.max("raw_ratio").over(slower), 4))
-        .select("frc", "segments", "readings", "share_above_default", "raw_ratio", "learned_ratio")
+        per_segment.groupBy("frc").agg(F.countDistinct(*KEY).alias("segments"))
+        .join(measured, "frc")
+        .join(typical, "frc", "left")
+        .withColumn("raw_ratio", scaled)
+        .withColumn("learned_ratio", F.greatest(F.lit(params.trim_ratio), F.max("raw_ratio").over(by_speed)))
+        .select(
+            "frc", "segments", "readings", "typical_mph", "spread", "share_above_default", "raw_ratio", "learned_ratio"
+        )
     )

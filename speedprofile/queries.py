@@ -107,7 +107,8 @@ def restrict_to_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_target(spark: SparkSession, folder: str) -> DataFrame:
     """Candidates' regular-week profile rows with their 85th percentile."""
-    return _out(step_one(_inputs(spark, folder)).target)
+    b = facts.read_baseline(spark, _path(folder, "baseline"))
+    return _out(ta.build_target(b, de.candidates_from_baseline(b)))
 
 
 def profile_bin_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,7 +160,8 @@ def validate_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Candidates with their time zone, country and holiday region."""
-    return step_one(_inputs(spark, folder)).enriched
+    i = _inputs(spark, folder)
+    return lo.enrich_segments(de.candidates_from_baseline(i.baseline), i.segments, i.process_groups)
 
 
 # ---- readings -------------------------------------------------------------------------------
@@ -268,7 +270,7 @@ def approx_segments_per_hour(spark: SparkSession, folder: str) -> DataFrame:
 def tune_trim_ratio_by_road_class(spark: SparkSession, folder: str) -> DataFrame:
     """A trim ratio learned per functional road class."""
     i = _inputs(spark, folder)
-    return _out(tu.tune_trim_ratio_by_road_class(i.observations, i.segments))
+    return _out(tu.tune_trim_ratio_by_road_class(i.observations, i.segments, i.baseline))
 
 
 # ---- step two -------------------------------------------------------------------------------

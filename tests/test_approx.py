@@ -78,7 +78,7 @@ def test_segments_per_hour_within_five_percent(spark, folder, con):
 
 
 def test_learned_trim_ratio_never_falls_for_slower_roads(spark, folder):
-    rows = sorted(queries.tune_trim_ratio_by_road_class(spark, folder).collect(), key=lambda r: r.frc)
+    rows = sorted(queries.tune_trim_ratio_by_road_class(spark, folder).collect(), key=lambda r: -r.typical_mph)
     assert rows
     learned = [r.learned_ratio for r in rows if r.learned_ratio is not None]
     assert learned == sorted(learned)
