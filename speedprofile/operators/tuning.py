@@ -1,10 +1,11 @@
 """Learn a trim ratio per road class from the readings themselves.
 
 The trim drops readings above a fixed multiple (1.25) of their segment's 85th-percentile speed.
-Speeds on slower roads scatter more, so one multiple trims them harder. Here a class's normal
-spread is how far its median reading lies below that percentile; both stay put when a few readings
-are far too high. The fastest class keeps the fixed multiple, and every other class gets as many of
-its own spreads above the percentile as that leaves the fastest one.
+Where speeds scatter more, one multiple trims harder. Here a class's normal spread is how far the
+95th percentile of its readings lies above their segment's 85th; both barely move when a few
+readings are far too high, and neither depends on how slow the rush hour gets. The fastest class
+keeps the fixed multiple, and every other class gets as many of its own spreads above the 85th
+percentile as that leaves the fastest one.
 """
 
 from __future__ import annotations
@@ -39,13 +40,13 @@ def tune_trim_ratio_by_road_class(
     r = ratio(F.col("speed_mph"), F.col("p85_mph"))
     above = r > F.lit(params.trim_ratio)
     measured = (
-        rated.groupBy("frc", F.round(r, 3).alias("ratio"), above.alias("above"))
+        rated.groupBy("frc", F.round(r, 4).alias("ratio"), above.alias("above"))
         .agg(F.sum("n").alias("n"))
         .groupBy("frc")
         .agg(
             F.sum("n").alias("readings"),
             (F.sum(F.when(F.col("above"), F.col("n")).otherwise(0)) / F.sum("n")).alias("share_above_default"),
-            (1 - F.percentile("ratio", 0.5, F.col("n"))).alias("spread"),
+            (F.percentile("ratio", 0.95, F.col("n")) - 1).alias("spread"),
         )
     )
     typical = (

@@ -25,8 +25,8 @@ def learned(spark, outliers):
 
 
 def test_slower_classes_get_ratios_in_proportion_to_their_spread(spark):
-    below = {frc: 1 - 1 / (1 + 0.7 * spread) for frc, _, _, spread in CLASSES}
-    expected = {frc: 1 + 0.25 * below[frc] / below[3] for frc in below}
+    above = {frc: (1 + 0.9 * spread) / (1 + 0.7 * spread) - 1 for frc, _, _, spread in CLASSES}
+    expected = {frc: 1 + 0.25 * above[frc] / above[3] for frc in above}
     assert learned(spark, outliers=0) == pytest.approx(expected, abs=0.01)
 
 
