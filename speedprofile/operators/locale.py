@@ -49,22 +49,27 @@ def _groups(process_groups: DataFrame) -> DataFrame:
     )
 
 
-def segment_locales(segments: DataFrame, process_groups: DataFrame) -> DataFrame:
-    """Every segment row joined to its process group: one row per (segment row, group row)."""
+def segment_locales(segments: DataFrame, process_groups: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every segment row joined to its process group: one row per (segment row, group row).
+
+    keep: further columns of the segment rows to carry along.
+    """
     return (
-        segments.select("segment_id", "process_group_id")
+        segments.select("segment_id", "process_group_id", *keep)
         .where(F.col("process_group_id").isNotNull())
         .join(_groups(process_groups), "process_group_id")
-        .select("segment_id", "process_group_id", "time_zone", "country_code", "holiday_region_id")
+        .select("segment_id", "process_group_id", "time_zone", "country_code", "holiday_region_id", *keep)
     )
 
 
-def enrich_segments(candidates: DataFrame, segments: DataFrame, process_groups: DataFrame) -> DataFrame:
+def enrich_segments(
+    candidates: DataFrame, segments: DataFrame, process_groups: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """Each candidate with the time zone, country and holiday region of its lookup rows.
 
     Candidates match segments by segment_id alone, and segments match groups by process_group_id;
     repeated lookup rows multiply rows, and unmatched candidates are absent.
     """
-    return candidates.select(*KEY).join(segment_locales(segments, process_groups), "segment_id").select(
-        *KEY, "process_group_id", "time_zone", "country_code", "holiday_region_id"
+    return candidates.select(*KEY).join(segment_locales(segments, process_groups, keep), "segment_id").select(
+        *KEY, "process_group_id", "time_zone", "country_code", "holiday_region_id", *keep
     )

@@ -10,6 +10,8 @@ are measured.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,17 +29,20 @@ def to_mph(obs: DataFrame) -> DataFrame:
     return obs.select(*KEY, kph_to_mph(F.col("speed_kph")).alias("speed_mph"), "utc_minute")
 
 
-def attach_locale(obs: DataFrame, locales: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def attach_locale(
+    obs: DataFrame, locales: DataFrame, params: Params = DEFAULT, keep: Sequence[str] = ()
+) -> DataFrame:
     """Readings of the segments in `locales` (per-segment rows keyed by tilegroup and segment_id)
-    with their time zone, country and holiday region; repeated lookup rows multiply readings."""
-    per_segment = locales.select(*KEY, *LOCALE_COLUMNS)
+    with their time zone, country and holiday region, and the columns in `keep`; repeated lookup
+    rows multiply readings."""
+    per_segment = locales.select(*KEY, *LOCALE_COLUMNS, *keep)
     return join_per_segment(
         obs.select(*KEY, "speed_kph", "utc_minute"),
         per_segment,
         KEY,
         params.broadcast_max_rows,
         params.salt_buckets,
-    ).select(*KEY, "speed_kph", "utc_minute", *LOCALE_COLUMNS)
+    ).select(*KEY, "speed_kph", "utc_minute", *LOCALE_COLUMNS, *keep)
 
 
 def attach_segment_locale(obs: DataFrame, locales: DataFrame, params: Params = DEFAULT) -> DataFrame:
@@ -125,8 +130,10 @@ def holiday_exclusion_report(localized: DataFrame, holidays: DataFrame) -> DataF
     )
 
 
-def speed_counts(readings: DataFrame, holidays: DataFrame | None, zones: list[str] | None = None) -> DataFrame:
-    """Reduce located readings to counts per (segment, country, bin, usable, speed).
+def speed_counts(
+    readings: DataFrame, holidays: DataFrame | None, zones: list[str] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Reduce located readings to counts per (segment, country, bin, usable, speed) and the columns in `keep`.
 
     usable is false for holiday readings and readings without local time; such rows still count
     towards the segment's percentile. Map-side combining keeps a hot segment out of a single task.
@@ -142,11 +149,12 @@ def speed_counts(readings: DataFrame, holidays: DataFrame | None, zones: list[st
         localized.select(
             *KEY,
             "country_code",
+            *keep,
             bin_.alias("bin"),
             (F.col("local_ts").isNotNull() & ~F.col("is_holiday")).alias("usable"),
             "speed_kph",
         )
-        .groupBy(*KEY, "country_code", "bin", "usable", "speed_kph")
+        .groupBy(*KEY, "country_code", *keep, "bin", "usable", "speed_kph")
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("speed_mph", kph_to_mph(F.col("speed_kph")))
     )
@@ -205,18 +213,18 @@ def bins_from_counts(counts: DataFrame, params: Params = DEFAULT) -> DataFrame:
     )
 
 
-def finish_bins(sums: DataFrame) -> DataFrame:
+def finish_bins(sums: DataFrame, keep: Sequence[str] = (), measures: Sequence[str] = ("inv_speed_sum", "n_obs")) -> DataFrame:
     """Bin statistics in their published layout, weekday, day type and slot derived from the bin."""
     wd = weektime.iso_weekday_of_bin(F.col("bin"))
     return sums.select(
         *KEY,
         "country_code",
+        *keep,
         wd.alias("iso_weekday"),
         weektime.day_type(wd).alias("day_type"),
         weektime.slot_of_bin(F.col("bin")).alias("slot"),
         "bin",
-        "inv_speed_sum",
-        "n_obs",
+        *measures,
     )
 
 

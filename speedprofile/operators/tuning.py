@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from speedprofile.config import DEFAULT, KEY, Params
-from speedprofile.functions.speed import kph_to_mph, ratio
-from speedprofile.operators.joins import join_per_segment, materialize
-from speedprofile.operators.observe import segment_percentile
+from speedprofile.functions.speed import kph_to_mph, ratio, reciprocal
+from speedprofile.operators.joins import checked_broadcast, join_per_segment, materialize, salted_join
+from speedprofile.operators.locale import enrich_segments
+from speedprofile.operators.observe import attach_locale, finish_bins, segment_percentile, speed_counts, zone_names
+
+_MAX_CLASSES = 10_000  # road classes are a handful of codes
 
 
 def tune_trim_ratio_by_road_class(
@@ -69,3 +72,38 @@ def tune_trim_ratio_by_road_class(
             "frc", "segments", "readings", "typical_mph", "spread", "share_above_default", "raw_ratio", "learned_ratio"
         )
     )
+
+
+def summarize_with_class_ratios(
+    obs: DataFrame,
+    candidates: DataFrame,
+    segments: DataFrame,
+    process_groups: DataFrame,
+    holidays: DataFrame,
+    ratios: DataFrame,
+    params: Params = DEFAULT,
+) -> DataFrame:
+    """Bin statistics of candidates per road class, each class trimmed at its own ratio.
+
+    ratios: (frc, learned_ratio), one row per class. A segment without a class, or whose class has no
+    ratio, is trimmed at the fixed multiple. default_n_obs counts the readings that the fixed
+    multiple would keep in the same bin.
+    """
+    locales = materialize(enrich_segments(candidates, segments, process_groups, ["frc"]))
+    counts = speed_counts(attach_locale(obs, locales, params, ["frc"]), holidays, zone_names(locales), ["frc"])
+    limits = segment_percentile(counts, params.quantile)
+    learned = checked_broadcast(ratios.select("frc", "learned_ratio"), _MAX_CLASSES)
+    fixed = F.lit(params.trim_ratio)
+    r = ratio(F.col("speed_mph"), F.col("p85_mph"))
+    kept = (
+        salted_join(counts, limits, KEY, params.salt_buckets)
+        .join(learned, "frc", "left")
+        .withColumn("trim_ratio", F.coalesce("learned_ratio", fixed))
+        .where(F.col("usable") & (r <= F.col("trim_ratio")))
+    )
+    sums = kept.groupBy(*KEY, "country_code", "frc", "bin", "trim_ratio").agg(
+        F.sum(F.col("n") * reciprocal(F.col("speed_mph"), params.pace_offset)).alias("inv_speed_sum"),
+        F.sum("n").cast("bigint").alias("n_obs"),
+        F.sum(F.when(r <= fixed, F.col("n")).otherwise(0)).cast("bigint").alias("default_n_obs"),
+    )
+    return finish_bins(sums, ["frc"], ["trim_ratio", "inv_speed_sum", "n_obs", "default_n_obs"])

@@ -24,6 +24,7 @@ from speedprofile.operators import review as rv
 from speedprofile.operators import smooth as sm
 from speedprofile.operators import target as ta
 from speedprofile.operators import tuning as tu
+from speedprofile.operators.joins import materialize
 from speedprofile.plans import jobs
 from speedprofile.plans.inputs import Inputs
 from speedprofile.plans.pipeline import detect_and_correct as run_detect_and_correct
@@ -273,6 +274,14 @@ def tune_trim_ratio_by_road_class(spark: SparkSession, folder: str) -> DataFrame
     return _out(tu.tune_trim_ratio_by_road_class(i.observations, i.segments, i.baseline))
 
 
+def trim_with_class_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """Bin statistics of candidates with the trim ratio learned for their road class."""
+    i = _inputs(spark, folder)
+    candidates = de.candidates_from_baseline(i.baseline)
+    ratios = materialize(tu.tune_trim_ratio_by_road_class(i.observations, i.segments, i.baseline))
+    return tu.summarize_with_class_ratios(i.observations, candidates, i.segments, i.process_groups, i.holidays, ratios)
+
+
 # ---- step two -------------------------------------------------------------------------------
 
 
