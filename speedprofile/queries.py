@@ -29,7 +29,7 @@ from speedprofile.plans import jobs
 from speedprofile.plans.inputs import Inputs
 from speedprofile.plans.pipeline import detect_and_correct as run_detect_and_correct
 from speedprofile.plans.pipeline import step_one
-from speedprofile.session import fresh_location, round_doubles
+from speedprofile.session import fresh_location
 from speedprofile.sources import facts, lookups
 
 
@@ -42,7 +42,7 @@ def _path(folder: str, table: str) -> str:
 
 
 def _out(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    return round_doubles(df.select(*columns) if columns else df)
+    return df.select(*columns) if columns else df
 
 
 # ---- baseline: detectors and target -------------------------------------------------------

@@ -3,16 +3,12 @@
 Written for DuckDB over views named after the input tables (baseline, observations, segments,
 process_groups, holiday_lines), with default parameters. They state each result by a different
 route than the Spark code: the adaptive harmonic mean, for example, as a band self-join grouped
-by distance. Double columns are rounded as the queries round them.
+by distance.
 """
 
 from __future__ import annotations
 
 
-def _r(x: str) -> str:
-    return f"round({x} + 1e-9, 6)"
-
-
 # Holiday lines parsed whole: exactly three tab-separated fields, numeric ids or empty.
 HOLIDAYS = """
 holidays AS (
@@ -207,15 +203,15 @@ def _with(*parts: str) -> str:
 STEP_ONE = (HOLIDAYS, CANDIDATES, TARGET, ENRICHED, LOCATED)
 STEP_TWO = STEP_ONE + (SMOOTHED, CORRECTED)
 
-WEEKDAY_DISPERSION = _with(CANDIDATES) + f"SELECT tilegroup, segment_id, slot, {_r('sd_mph')} AS sd_mph FROM dispersion"
-PEAK_SEGMENTS = _with(CANDIDATES) + f"SELECT tilegroup, segment_id, {_r('max_ratio')} AS max_ratio FROM peaks"
+WEEKDAY_DISPERSION = _with(CANDIDATES) + "SELECT tilegroup, segment_id, slot, sd_mph FROM dispersion"
+PEAK_SEGMENTS = _with(CANDIDATES) + "SELECT tilegroup, segment_id, max_ratio FROM peaks"
 CANDIDATE_SEGMENTS = _with(CANDIDATES) + "SELECT tilegroup, segment_id FROM candidates"
-CANDIDATE_REASONS = _with(CANDIDATES) + f"""
+CANDIDATE_REASONS = _with(CANDIDATES) + """
 SELECT c.tilegroup, c.segment_id,
        CASE WHEN d.n IS NOT NULL AND p.max_ratio IS NOT NULL THEN 'both'
             WHEN d.n IS NOT NULL THEN 'dispersion' ELSE 'peak' END AS reason,
-       CAST(coalesce(d.n, 0) AS BIGINT) AS dispersion_slots, {_r('d.max_sd')} AS max_sd_mph,
-       {_r('p.max_ratio')} AS max_ratio
+       CAST(coalesce(d.n, 0) AS BIGINT) AS dispersion_slots, d.max_sd AS max_sd_mph,
+       p.max_ratio AS max_ratio
 FROM candidates c
 LEFT JOIN (SELECT tilegroup, segment_id, count(*) AS n, max(sd_mph) AS max_sd FROM dispersion GROUP BY ALL) d
   ON d.tilegroup = c.tilegroup AND d.segment_id = c.segment_id
@@ -235,15 +231,15 @@ WEEKDAY_SLOTS = """
 SELECT tilegroup, segment_id, bin, CAST(bin // 96 AS INTEGER) AS day, CAST(bin % 96 AS INTEGER) AS slot, speed_mph
 FROM baseline WHERE bin BETWEEN 96 AND 575"""
 REGULAR_WEEK = "SELECT tilegroup, segment_id, bin, speed_mph, points, stddev, week_count FROM baseline WHERE bin < 672"
-SEGMENT_PERCENTILE = f"""
+SEGMENT_PERCENTILE = """
 SELECT tilegroup, segment_id, bin, speed_mph,
-       {_r('quantile_cont(speed_mph, 0.85) OVER (PARTITION BY tilegroup, segment_id)')} AS p85_mph
+       quantile_cont(speed_mph, 0.85) OVER (PARTITION BY tilegroup, segment_id) AS p85_mph
 FROM baseline"""
 CANDIDATE_PROFILES = _with(CANDIDATES) + """
 SELECT b.tilegroup, b.segment_id, b.bin, b.speed_mph, b.points, b.stddev, b.week_count
 FROM baseline b WHERE EXISTS (SELECT 1 FROM candidates c WHERE c.tilegroup = b.tilegroup AND c.segment_id = b.segment_id)"""
-TARGET_ROWS = _with(CANDIDATES, TARGET) + f"""
-SELECT tilegroup, segment_id, bin, baseline_mph, points, stddev, week_count, {_r('p85_mph')} AS p85_mph FROM target"""
+TARGET_ROWS = _with(CANDIDATES, TARGET) + """
+SELECT tilegroup, segment_id, bin, baseline_mph, points, stddev, week_count, p85_mph FROM target"""
 PARSED_HOLIDAYS = _with(HOLIDAYS) + "SELECT holiday_type_id, holiday_region_id, holiday_date FROM holidays"
 PROCESS_GROUP_ROWS = """
 SELECT process_group_id, name, utc_offset_hours, observes_dst, dst_region_id, holiday_region_id, country_code,
@@ -253,7 +249,7 @@ SELECT segment_id, projected_travel_path, length_miles, avg_speed, std_dev, frc,
 FROM segments"""
 BASELINE_ROWS = "SELECT tilegroup, segment_id, bin, speed_mph, points, stddev, week_count FROM baseline"
 OBSERVATION_ROWS = "SELECT tilegroup, segment_id, speed_kph, utc_minute FROM observations"
-MPH_READINGS = f"SELECT tilegroup, segment_id, {_r('speed_kph * 0.621371')} AS speed_mph, utc_minute FROM observations"
+MPH_READINGS = "SELECT tilegroup, segment_id, speed_kph * 0.621371 AS speed_mph, utc_minute FROM observations"
 CANDIDATE_LOCALES = _with(CANDIDATES, ENRICHED) + """
 SELECT tilegroup, segment_id, process_group_id, time_zone, country_code, holiday_region_id FROM enriched"""
 LOCATED_READINGS = _with(*STEP_ONE) + """
@@ -279,11 +275,11 @@ FROM located l
 WHERE EXISTS (SELECT 1 FROM hdays h
               WHERE h.holiday_region_id = l.holiday_region_id AND h.holiday_day = CAST(l.local_ts AS DATE))
 GROUP BY 1, 2"""
-TRIMMED_READINGS = _with(*STEP_ONE) + f"""
-SELECT tilegroup, segment_id, {_r('speed_mph')} AS speed_mph, utc_minute, {_r('p85')} AS p85_mph
+TRIMMED_READINGS = _with(*STEP_ONE) + """
+SELECT tilegroup, segment_id, speed_mph, utc_minute, p85 AS p85_mph
 FROM scored WHERE speed_mph / nullif(p85, 0) <= 1.25"""
-TRIM_COUNTS = _with(*STEP_ONE) + f"""
-SELECT tilegroup, segment_id, CAST(count(*) AS BIGINT) AS readings, {_r('max(p85)')} AS p85_mph,
+TRIM_COUNTS = _with(*STEP_ONE) + """
+SELECT tilegroup, segment_id, CAST(count(*) AS BIGINT) AS readings, max(p85) AS p85_mph,
        CAST(sum(CASE WHEN speed_mph IS NOT NULL AND coalesce(p85, 0) <> 0 AND speed_mph / p85 > 1.25
                      THEN 1 ELSE 0 END) AS BIGINT) AS trimmed,
        CAST(sum(CASE WHEN speed_mph IS NULL OR coalesce(p85, 0) = 0 THEN 1 ELSE 0 END) AS BIGINT) AS unusable,
@@ -291,19 +287,19 @@ SELECT tilegroup, segment_id, CAST(count(*) AS BIGINT) AS readings, {_r('max(p85
                                 THEN 1 ELSE 0 END)
                      - sum(CASE WHEN speed_mph IS NULL OR coalesce(p85, 0) = 0 THEN 1 ELSE 0 END) AS BIGINT) AS kept
 FROM scored GROUP BY tilegroup, segment_id"""
-UNCLEANED_BIN_SUMS = _with(*STEP_ONE) + f"""
+UNCLEANED_BIN_SUMS = _with(*STEP_ONE) + """
 SELECT tilegroup, segment_id, country_code,
        CAST(CASE WHEN bin // 96 = 0 THEN 7 ELSE bin // 96 END AS INTEGER) AS iso_weekday,
        CASE WHEN bin // 96 IN (0, 6) THEN 'weekend' ELSE 'weekday' END AS day_type,
-       CAST(bin % 96 AS INTEGER) AS slot, bin, {_r('inv_speed_sum')} AS inv_speed_sum, n_obs
+       CAST(bin % 96 AS INTEGER) AS slot, bin, inv_speed_sum, n_obs
 FROM (SELECT tilegroup, segment_id, country_code, bin, sum(1.0 / (speed_mph + 0.1)) AS inv_speed_sum,
              CAST(count(*) AS BIGINT) AS n_obs
       FROM (SELECT *, CAST((isodow(local_ts) % 7) * 96 + hour(local_ts) * 4 + minute(local_ts) // 15 AS INTEGER) AS bin
             FROM located WHERE local_ts IS NOT NULL AND speed_kph IS NOT NULL)
       GROUP BY ALL)"""
-_STATS_OUT = f"""
+_STATS_OUT = """
 SELECT tilegroup, segment_id, country_code, iso_weekday, day_type, slot, bin,
-       {_r('inv_speed_sum')} AS inv_speed_sum, n_obs FROM stats"""
+       inv_speed_sum, n_obs FROM stats"""
 BIN_STATISTICS = _with(*STEP_ONE) + _STATS_OUT
 ALL_SEGMENT_BIN_STATISTICS = _with(
     HOLIDAYS,
@@ -314,45 +310,45 @@ all_locales AS (
 )""",
     _located("all_locales e ON e.segment_id = o.segment_id"),
 ) + _STATS_OUT
-SMOOTHED_BINS = _with(*STEP_ONE, SMOOTHED) + f"""
-SELECT tilegroup, segment_id, country_code, iso_weekday, day_type, slot, bin, {_r('inv_speed_sum')} AS inv_speed_sum,
-       n_obs, {_r('local_mph')} AS local_mph, radius FROM smoothed"""
-_ALIGNED_ONLY = f"""
+SMOOTHED_BINS = _with(*STEP_ONE, SMOOTHED) + """
+SELECT tilegroup, segment_id, country_code, iso_weekday, day_type, slot, bin, inv_speed_sum,
+       n_obs, local_mph, radius FROM smoothed"""
+_ALIGNED_ONLY = """
 aligned AS (
   SELECT s.tilegroup, s.segment_id, s.bin, s.country_code, s.iso_weekday, s.day_type, s.slot,
          s.inv_speed_sum, s.n_obs, s.local_mph, t.baseline_mph, t.stddev, t.p85_mph
   FROM smoothed s JOIN target t ON s.tilegroup = t.tilegroup AND s.segment_id = t.segment_id AND s.bin = t.bin
 )"""
-ALIGNED_BINS = _with(*STEP_ONE, SMOOTHED, _ALIGNED_ONLY) + f"""
-SELECT tilegroup, segment_id, bin, country_code, iso_weekday, day_type, slot, {_r('inv_speed_sum')} AS inv_speed_sum,
-       n_obs, {_r('local_mph')} AS local_mph, baseline_mph, stddev, {_r('p85_mph')} AS p85_mph FROM aligned"""
+ALIGNED_BINS = _with(*STEP_ONE, SMOOTHED, _ALIGNED_ONLY) + """
+SELECT tilegroup, segment_id, bin, country_code, iso_weekday, day_type, slot, inv_speed_sum,
+       n_obs, local_mph, baseline_mph, stddev, p85_mph FROM aligned"""
 ROLLING_MAX_STDDEV = _with(*STEP_TWO) + "SELECT tilegroup, segment_id, bin, stddev, stddev_max FROM signals"
-POOLED_BY_TILE = _with(*STEP_TWO) + f"""
-SELECT tilegroup, segment_id, bin, day_type, slot, {_r('local_mph')} AS local_mph, {_r('pooled_mph')} AS pooled_mph
+POOLED_BY_TILE = _with(*STEP_TWO) + """
+SELECT tilegroup, segment_id, bin, day_type, slot, local_mph, pooled_mph
 FROM signals"""
-POOLED_BY_SEGMENT = _with(*STEP_ONE, SMOOTHED, _ALIGNED_ONLY) + f"""
-SELECT tilegroup, segment_id, bin, day_type, slot, {_r('local_mph')} AS local_mph,
-       {_r('avg(local_mph) OVER (PARTITION BY tilegroup, segment_id, day_type, slot)')} AS pooled_mph
+POOLED_BY_SEGMENT = _with(*STEP_ONE, SMOOTHED, _ALIGNED_ONLY) + """
+SELECT tilegroup, segment_id, bin, day_type, slot, local_mph,
+       avg(local_mph) OVER (PARTITION BY tilegroup, segment_id, day_type, slot) AS pooled_mph
 FROM aligned"""
-BIN_RATIOS = _with(*STEP_TWO) + f"""
-SELECT tilegroup, segment_id, bin, {_r('mean_pace')} AS mean_pace, {_r('peak_ratio')} AS peak_ratio FROM signals"""
-RULE_FLAGS = _with(*STEP_TWO) + f"""
-SELECT tilegroup, segment_id, bin, rule_flag, {_r('replacement_mph')} AS replacement_mph FROM classified"""
-BLENDED_REPLACEMENTS = _with(*STEP_TWO) + f"""
-SELECT tilegroup, segment_id, bin, rule_flag, {_r('replacement_mph')} AS replacement_mph,
-       {_r('blended_mph')} AS blended_mph FROM blended"""
+BIN_RATIOS = _with(*STEP_TWO) + """
+SELECT tilegroup, segment_id, bin, mean_pace, peak_ratio FROM signals"""
+RULE_FLAGS = _with(*STEP_TWO) + """
+SELECT tilegroup, segment_id, bin, rule_flag, replacement_mph FROM classified"""
+BLENDED_REPLACEMENTS = _with(*STEP_TWO) + """
+SELECT tilegroup, segment_id, bin, rule_flag, replacement_mph,
+       blended_mph FROM blended"""
 DILATED_FLAGS = _with(*STEP_TWO) + """
 SELECT tilegroup, segment_id, bin, rule_flag, CASE WHEN rule_flag = 0 AND near > 0 THEN 4 ELSE rule_flag END AS flag
 FROM blended"""
-CORRECTIONS = _with(*STEP_TWO) + f"""
+CORRECTIONS = _with(*STEP_TWO) + """
 SELECT tilegroup, segment_id, country_code, bin, slot, stddev, stddev_max, iso_weekday, day_type,
-       {_r('mean_pace')} AS mean_pace, baseline_mph, n_obs, {_r('blended_mph')} AS blended_mph,
-       {_r('corrected_mph')} AS corrected_mph, flag
+       mean_pace, baseline_mph, n_obs, blended_mph,
+       corrected_mph, flag
 FROM corrected"""
-COMPLETE_PROFILES = _with(*STEP_TWO, COMPLETED) + f"""
-SELECT tilegroup, segment_id, bin, baseline_mph, {_r('corrected_mph')} AS corrected_mph, flag, n_obs FROM completed"""
-OVERLAID_PROFILES = _with(*STEP_TWO, COMPLETED) + f"""
-SELECT tilegroup, segment_id, bin, speed_mph, points, stddev, week_count, {_r('corrected_mph')} AS corrected_mph, flag
+COMPLETE_PROFILES = _with(*STEP_TWO, COMPLETED) + """
+SELECT tilegroup, segment_id, bin, baseline_mph, corrected_mph, flag, n_obs FROM completed"""
+OVERLAID_PROFILES = _with(*STEP_TWO, COMPLETED) + """
+SELECT tilegroup, segment_id, bin, speed_mph, points, stddev, week_count, corrected_mph, flag
 FROM overlaid"""
 DELIVERY_PROFILES = _with(*STEP_TWO, COMPLETED) + """
 SELECT tilegroup, segment_id, bin, CAST(round(corrected_mph) AS INTEGER) AS speed_mph, points, stddev, week_count
@@ -360,20 +356,20 @@ FROM overlaid"""
 FLAG_COUNTS = _with(*STEP_TWO) + """
 SELECT tilegroup, flag, CAST(count(*) AS BIGINT) AS bins, CAST(count(DISTINCT segment_id) AS BIGINT) AS segments
 FROM corrected GROUP BY tilegroup, flag"""
-CORRECTION_IMPACT = _with(*STEP_TWO) + f"""
+CORRECTION_IMPACT = _with(*STEP_TWO) + """
 SELECT tilegroup, segment_id, CAST(count(*) AS BIGINT) AS bins,
        CAST(sum(CASE WHEN flag > 0 THEN 1 ELSE 0 END) AS BIGINT) AS changed_bins,
-       {_r('max(chg)')} AS max_abs_change, {_r('avg(chg)')} AS mean_abs_change,
+       max(chg) AS max_abs_change, avg(chg) AS mean_abs_change,
        CAST(min(CASE WHEN chg = maxchg THEN bin END) AS INTEGER) AS worst_bin
 FROM (SELECT *, abs(corrected_mph - baseline_mph) AS chg,
              max(abs(corrected_mph - baseline_mph)) OVER (PARTITION BY tilegroup, segment_id) AS maxchg
       FROM corrected)
 GROUP BY tilegroup, segment_id"""
-CORRECTION_IMPACT_BY_SLOT = _with(*STEP_TWO) + f"""
+CORRECTION_IMPACT_BY_SLOT = _with(*STEP_TWO) + """
 SELECT tilegroup, day_type, slot, CAST(count(*) AS BIGINT) AS bins,
        CAST(sum(CASE WHEN flag > 0 THEN 1 ELSE 0 END) AS BIGINT) AS changed_bins,
-       {_r('avg(abs(corrected_mph - baseline_mph))')} AS mean_abs_change,
-       {_r('max(abs(corrected_mph - baseline_mph))')} AS max_abs_change
+       avg(abs(corrected_mph - baseline_mph)) AS mean_abs_change,
+       max(abs(corrected_mph - baseline_mph)) AS max_abs_change
 FROM corrected GROUP BY tilegroup, day_type, slot"""
 UNCORRECTABLE = _with(*STEP_TWO) + """
 SELECT c.tilegroup, c.segment_id,

@@ -6,11 +6,11 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from conftest import round_doubles
 from speedprofile import schemas
 from speedprofile.operators import smooth
 from speedprofile.plans.inputs import Inputs
 from speedprofile.plans.pipeline import detect_and_correct
-from speedprofile.session import round_doubles
 
 
 def brute_force(rows, min_obs=24, max_radius=44):

@@ -6,11 +6,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import round_doubles
 from speedprofile.errors import OutputExistsError
 from speedprofile.plans import jobs
 from speedprofile.plans.inputs import Inputs
 from speedprofile.plans.pipeline import detect_and_correct, step_one
-from speedprofile.session import round_doubles
 from speedprofile.sources import tiles
 
 

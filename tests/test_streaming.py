@@ -5,11 +5,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from conftest import round_doubles
 from speedprofile import schemas
 from speedprofile.operators.quality import passed_observations, validate_observations
 from speedprofile.plans.inputs import Inputs
 from speedprofile.plans.pipeline import step_one
-from speedprofile.session import round_doubles
 from speedprofile.streaming import bin_stats as sb
 from speedprofile.streaming import quarantine as sq
 
