@@ -184,6 +184,19 @@ def test_near_duplicates_share_a_group(spark):
     assert near_duplicates.near_duplicate_groups(documents(spark, [])).count() == 0
 
 
+def test_near_duplicates_meet_among_many_texts_of_one_template(spark):
+    # Made-up texts: a long template with an own end each; every 20th repeats most of the end before it.
+    template, texts = prose(240, 15), []
+    for i in range(1600):
+        end = prose(44, 20_000 + i)
+        texts.append(f"{template} {' '.join(texts[-1].split()[240:256])} {' '.join(end.split()[16:])}" if i % 20 == 1 else f"{template} {end}")
+    counts = [shingle_counts(t) for t in texts]
+    alike = [near_duplicates.similarity(counts[i - 1], counts[i]) for i in range(1, 1600, 20)]
+    assert min(alike) >= near_duplicates.SIMILARITY > near_duplicates.similarity(counts[2], counts[3])
+    groups = [r.group_id for r in near_duplicates.near_duplicate_groups(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert groups == [i - (i % 20 == 1) for i in range(1600)]
+
+
 def test_packing_uses_every_token_once(spark):
     docs = documents(spark, ODD + [prose(n, n) for n in range(20, 200, 9)])
     rows = packing.pack(docs, path(BYTE), 0).collect()
