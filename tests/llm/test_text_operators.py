@@ -85,6 +85,23 @@ def test_licences_survive_rewording_of_their_form(spark):
     assert found[2].line_licences == ["MIT"] and found[3].line_licences == []
 
 
+def test_long_licences_and_notices_of_every_version_are_known(spark):
+    whole = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0", "CC0-1.0"]
+    texts = [LICENCES[name][0].upper().replace("\n\n", "\n") for name in whole]
+    lines = {
+        "Licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This program is distributed under the terms of the GNU GPL v3 or later.": "GPL-3.0-or-later",
+        "Released under the LGPL 2.1": "LGPL-2.1",
+        "This software is licensed under the Mozilla Public License 2.0.": "MPL-2.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "Licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0",
+    }
+    texts += [f"Some text.\n{line}\nMore text." for line in lines]
+    found = licences.find_licences(documents(spark, texts), licences.known_licences(spark)).orderBy("doc_id").collect()
+    assert [r.licence for r in found[: len(whole)]] == whole
+    assert [r.line_licences for r in found[len(whole) :]] == [[name] for name in lines.values()]
+
+
 def test_archives_round_trip(spark):
     big = "<p>" + prose(50, 3)
     rows = [(1, "http://b.example/x?q=1", big, 0), (2, "http://www.a.example/", big, 0), (3, None, None, 0), (4, "http://a.example/\r\nx", "é\r\n\r\n", 0), (5, "http://b.example/x?q=1", "é\r\n\r\n", 0)]
