@@ -5,8 +5,9 @@ sequence has tokens. So the plan is made from the length histogram, whatever the
 a configuration says how many pieces of each length share a sequence, and the configuration linear
 program asks for the fewest sequences that use every piece. Multiplicative weights solve it: lengths
 that lag behind get dearer, and a knapsack dynamic program finds the configurations worth most at
-these prices. Each is taken a whole number of times, so the solution comes out rounded; the few
-pieces that no configuration fits any more are placed where they fit best.
+these prices. Each is taken a whole number of times, so the solution comes out rounded. Lengths too
+scarce for the configurations that want them are set aside, so only a bounded number of pieces is left
+to be placed one by one where they fit best.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from speedprofile.llm.tokens import encoder
 
 CAPACITY = 2048
 _RATE = 0.01  # how much dearer a length gets that lags behind
+_SINGLY = 20_000  # so many pieces may be left to be placed one by one, besides those set aside
 _LONGER = 0.02  # how much more than its room a long piece is worth, as it is harder to place
 
 PLAN = ["length", "first", "times", "copies", "offset", "sequence"]
@@ -60,7 +62,7 @@ def configurations(histogram: dict[int, int], capacity: int = CAPACITY) -> list[
     if capacity in histogram:
         out.append(({capacity: 1}, histogram[capacity]))
     left = {length: n for length, n in histogram.items() if length < capacity and n}
-    whole = dict(left)
+    whole, aside = dict(left), {}
     while left:
         lengths = np.array(sorted(left))
         share = np.array([left[i] / whole[i] for i in lengths.tolist()])
@@ -80,8 +82,12 @@ def configurations(histogram: dict[int, int], capacity: int = CAPACITY) -> list[
                     if not left[length]:
                         del left[length]
         if not taken:
-            break
-    return out + [(pieces, 1) for pieces in _best_fit(left, capacity)]
+            if sum(left.values()) <= _SINGLY:
+                break
+            # Without the lengths that a single sequence could use up, every configuration fits.
+            for length in [length for length, n in left.items() if n < capacity // length]:
+                aside[length] = left.pop(length)
+    return out + [(pieces, 1) for pieces in _best_fit(left | aside, capacity)]
 
 
 def _best_fit(left: dict[int, int], capacity: int) -> list[dict[int, int]]:

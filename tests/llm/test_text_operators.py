@@ -232,6 +232,13 @@ def test_packing_uses_every_token_once(spark):
     assert packing.pack(documents(spark, []), path(BYTE), 0).count() == 0
 
 
+def test_packing_plan_stays_small_when_short_pieces_run_out():
+    histogram = {700: 100_000, 5: 3}
+    found = packing.configurations(histogram)
+    assert {length: sum(pieces.get(length, 0) * times for pieces, times in found) for length in histogram} == histogram
+    assert len(found) < 10 and sum(times for _, times in found) <= 50_001
+
+
 def test_toxic_words_are_found_with_inserted_characters(spark):
     # Invented insults in invented prose.
     insults = ["blorgface", "snikwit", "grumhead"]
