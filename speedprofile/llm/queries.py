@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speedprofile.llm import contamination, lengths, licences, near_duplicates, neighbours, packing, repeats, toxicity, warc, wavelet
+from speedprofile.llm import (
+    contamination,
+    lengths,
+    licences,
+    near_duplicates,
+    neighbours,
+    packing,
+    pieces,
+    repeats,
+    toxicity,
+    warc,
+    wavelet,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +83,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Documents as token ids packed into sequences of 2048."""
     return packing.pack(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=0)
+
+
+def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents as SentencePiece ids and decoded again: digests of both, to compare with other systems."""
+    model = _tokenizer("piece_bpe_32k.model")
+    encoded = pieces.encode_documents(_table(spark, folder, "documents"), model)
+    return pieces.decode_documents(encoded, model).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "utf-8"), 256).alias("decoded_sha256"),
+    )
