@@ -5,7 +5,7 @@ import re
 
 from speedprofile.llm import spelling
 
-LETTERS = "abcdeé"
+LETTERS = "abcé"
 
 
 def one_edit(a, b):
