@@ -134,35 +134,41 @@ class PieceEncoder:
                 if len(run) > _MAX_KNOWN_CHARS:
                     del known[run]
 
+    def decode(self, ids: bytes) -> str:
+        """The text of ids, as the model's own library gives it."""
+        return self._model.decode(np.frombuffer(ids, "<u4").tolist())
 
-def encode_documents(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+
+def encode_documents(
+    docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", decoded: bool = False
+) -> DataFrame:
     """(key, ids): every whole text as ids with begin and end, little-endian unsigned 32-bit integers.
 
-    Null and empty texts give the begin and end ids alone. Repeated rows and null keys stay as they
-    are; an empty table gives an empty result.
+    With `decoded`, a further column of that name holds the text that the ids decode to. Null and
+    empty texts give the begin and end ids alone. Repeated rows and null keys stay as they are; an
+    empty table gives an empty result.
     """
     prepare(docs.sparkSession)
 
     def encoded(batches):
+        coder = encoder(model)
         for batch in batches:
             for start in range(0, len(batch), _SLICE):
                 rows = batch.iloc[start : start + _SLICE]
-                yield pd.DataFrame({"key": rows["key"], "ids": list(encoder(model).encode(rows["text"]))})
+                made = pd.DataFrame({"key": rows["key"], "ids": list(coder.encode(rows["text"]))})
+                yield made.assign(decoded=made["ids"].map(coder.decode)) if decoded else made
 
     read = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    found = read.mapInPandas(encoded, f"key {docs.schema[key].dataType.simpleString()}, ids binary")
-    return found.select(F.col("key").alias(key), "ids")
+    schema = f"key {docs.schema[key].dataType.simpleString()}, ids binary" + ", decoded string" * decoded
+    return read.mapInPandas(encoded, schema).withColumnRenamed("key", key)
 
 
 def decode_documents(encoded: DataFrame, model: str, ids: str = "ids") -> DataFrame:
     """The rows of `encoded` with the text of their ids as a column `decoded`; null ids give a null text."""
+    prepare(encoded.sparkSession)
 
     @F.pandas_udf("string")
-    def decoded(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        from sentencepiece import SentencePieceProcessor
-
-        decode = SentencePieceProcessor(model_file=model).decode
-        for column in columns:
-            yield column.map(lambda found: None if found is None else decode(np.frombuffer(found, "<u4").tolist()))
+    def decoded(column: pd.Series) -> pd.Series:
+        return column.map(encoder(model).decode, na_action="ignore")
 
     return encoded.withColumn("decoded", decoded(ids))

@@ -87,9 +87,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Documents as SentencePiece ids and decoded again: digests of both, to compare with other systems."""
-    model = _tokenizer("piece_bpe_32k.model")
-    encoded = pieces.encode_documents(_table(spark, folder, "documents"), model)
-    return pieces.decode_documents(encoded, model).select(
+    docs = _table(spark, folder, "documents")
+    return pieces.encode_documents(docs, _tokenizer("piece_bpe_32k.model"), decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

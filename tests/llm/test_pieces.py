@@ -30,8 +30,9 @@ def library():
 def test_documents_encode_and_decode_as_the_library_does(spark, library):
     rows = [(i, t, b"x", "clash") for i, t in enumerate(TEXTS)] + [(None, "no key", b"x", "clash")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids binary, decoded string")
-    encoded = pieces.encode_documents(docs, MODEL)
-    got = {r.doc_id: r for r in pieces.decode_documents(encoded, MODEL).collect()}
+    both = pieces.encode_documents(docs, MODEL, decoded=True)
+    got = {r.doc_id: r for r in both.collect()}
+    assert {r.doc_id: r for r in pieces.decode_documents(both.drop("decoded"), MODEL).collect()} == got
     assert len(got) == len(rows)
     for doc_id, text, *_ in rows:
         want = ids(library, text)
