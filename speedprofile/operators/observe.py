@@ -20,6 +20,7 @@ from speedprofile.functions import weektime
 from speedprofile.functions.speed import kph_to_mph, ratio, reciprocal
 from speedprofile.operators.joins import checked_broadcast, join_per_segment, materialize, salted_join
 from speedprofile.operators.locale import _MAX_HOLIDAYS, holiday_days
+from speedprofile.session import stored
 
 LOCALE_COLUMNS = ("time_zone", "country_code", "holiday_region_id")
 
@@ -160,17 +161,6 @@ def speed_counts(
     )
 
 
-def with_weighted_percentile(counts: DataFrame, q: float, out: str = "p85_mph") -> DataFrame:
-    """Add the exact percentile of speed_mph per segment, each speed weighted by its count n.
-
-    Equal to the percentile over the expanded readings, repeats counted, nulls ignored.
-    """
-    return counts.withColumn(
-        out,
-        F.percentile(F.col("speed_mph"), q, F.col("n")).over(Window.partitionBy(*KEY)),
-    )
-
-
 def segment_percentile(counts: DataFrame, q: float) -> DataFrame:
     """(tilegroup, segment_id, p85_mph): the exact percentile of speed_mph, each speed weighted by n.
 
@@ -199,14 +189,18 @@ def segment_percentile(counts: DataFrame, q: float) -> DataFrame:
     return near.groupBy(*KEY).agg((below * (1 - share) + above * share).alias("p85_mph"))
 
 
-def bins_from_counts(counts: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Trim, then harmonic sums per (segment, country, bin), from speed_counts rows."""
+def usable_counts(counts: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """The speed_counts rows that enter bin statistics: usable and within trim_ratio times the percentile."""
     limits = segment_percentile(counts, params.quantile)
-    kept = salted_join(counts, limits, KEY, params.salt_buckets).where(
+    return salted_join(counts, limits, KEY, params.salt_buckets).where(
         F.col("usable") & (ratio(F.col("speed_mph"), F.col("p85_mph")) <= F.lit(params.trim_ratio))
     )
+
+
+def bins_from_counts(counts: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Trim, then harmonic sums per (segment, country, bin), from speed_counts rows."""
     return finish_bins(
-        kept.groupBy(*KEY, "country_code", "bin").agg(
+        usable_counts(counts, params).groupBy(*KEY, "country_code", "bin").agg(
             F.sum(F.col("n") * reciprocal(F.col("speed_mph"), params.pace_offset)).alias("inv_speed_sum"),
             F.sum("n").cast("bigint").alias("n_obs"),
         )
@@ -231,8 +225,12 @@ def finish_bins(sums: DataFrame, keep: Sequence[str] = (), measures: Sequence[st
 def summarize_located(
     readings: DataFrame, holidays: DataFrame, params: Params = DEFAULT, zones: list[str] | None = None
 ) -> DataFrame:
-    """Bin statistics of readings that already carry their locale."""
-    return bins_from_counts(speed_counts(readings, holidays, zones), params)
+    """Bin statistics of readings that already carry their locale.
+
+    The percentile and the sums both need the reduced counts, which are stored so that the readings
+    are read once.
+    """
+    return bins_from_counts(stored(speed_counts(readings, holidays, zones), "speed-counts"), params)
 
 
 def summarize_observations(
@@ -271,13 +269,10 @@ def harmonic_bin_stats(binned: DataFrame, params: Params = DEFAULT) -> DataFrame
     )
 
 
-def segment_reading_percentile(readings: DataFrame, q: float) -> DataFrame:
-    """Exact percentile of speed_mph per segment over located readings, from reduced counts."""
-    counts = (
-        readings.groupBy(*KEY, "speed_kph").agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("speed_mph", kph_to_mph(F.col("speed_kph")))
-    )
-    return counts.groupBy(*KEY).agg(F.percentile("speed_mph", q, F.col("n")).alias("p85_mph"))
+def reading_counts(readings: DataFrame) -> DataFrame:
+    """Readings per segment and speed, as segment_percentile takes them."""
+    counts = readings.groupBy(*KEY, "speed_kph").agg(F.count(F.lit(1)).alias("n"))
+    return counts.withColumn("speed_mph", kph_to_mph(F.col("speed_kph")))
 
 
 def trim_high_outliers(readings: DataFrame, params: Params = DEFAULT) -> DataFrame:
@@ -285,7 +280,7 @@ def trim_high_outliers(readings: DataFrame, params: Params = DEFAULT) -> DataFra
 
     Null speeds and segments with a null or zero percentile drop; slow readings always pass.
     """
-    p85 = materialize(segment_reading_percentile(readings, params.quantile))
+    p85 = materialize(segment_percentile(reading_counts(readings), params.quantile))
     rows = join_per_segment(
         readings.select(*KEY, kph_to_mph(F.col("speed_kph")).alias("speed_mph"), "utc_minute"),
         p85,
@@ -300,11 +295,8 @@ def trim_high_outliers(readings: DataFrame, params: Params = DEFAULT) -> DataFra
 
 def trim_report(readings: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Per segment: readings, percentile, rows trimmed as too fast, rows unusable, rows kept."""
-    counts = with_weighted_percentile(
-        readings.groupBy(*KEY, "speed_kph").agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("speed_mph", kph_to_mph(F.col("speed_kph"))),
-        params.quantile,
-    )
+    counts = stored(reading_counts(readings), "reading-counts")
+    counts = salted_join(counts, segment_percentile(counts, params.quantile), KEY, params.salt_buckets, how="left")
     r = ratio(F.col("speed_mph"), F.col("p85_mph"))
     valid_p85 = F.col("p85_mph").isNotNull() & (F.col("p85_mph") != 0)
     unusable = F.col("speed_mph").isNull() | ~valid_p85

@@ -2,9 +2,8 @@
 
 Each function takes a session and a folder holding baseline.parquet, observations.parquet,
 segments.parquet, process_groups.parquet and holiday_lines.parquet, runs one step of the job with
-its default parameters over the whole tables, and returns the result as a DataFrame. Double
-columns are rounded to six decimals so results compare exactly across engines. Queries that write
-put their output in a new folder under the session's checkpoint folder.
+its default parameters over the whole tables, and returns the result as a DataFrame. Queries that
+write put their output in a new folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from speedprofile.config import KEY
 from speedprofile.operators import approx as ap
+from speedprofile.operators import clean as cl
 from speedprofile.operators import correct as co
 from speedprofile.operators import detect as de
 from speedprofile.operators import locale as lo
@@ -41,8 +41,8 @@ def _path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def _out(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    return df.select(*columns) if columns else df
+def _out(df: DataFrame, columns: list[str]) -> DataFrame:
+    return df.select(*columns)
 
 
 # ---- baseline: detectors and target -------------------------------------------------------
@@ -55,12 +55,12 @@ def weekday_slots(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_weekday_dispersion(spark: SparkSession, folder: str) -> DataFrame:
     """Segment slots whose weekday speeds deviate by more than 10 mph."""
-    return _out(de.detect_weekday_dispersion(facts.read_baseline(spark, _path(folder, "baseline"))))
+    return de.detect_weekday_dispersion(facts.read_baseline(spark, _path(folder, "baseline")))
 
 
 def detect_peaks(spark: SparkSession, folder: str) -> DataFrame:
     """Segments whose top speed exceeds 1.25 times their 85th percentile."""
-    return _out(de.detect_peaks(facts.read_baseline(spark, _path(folder, "baseline"))))
+    return de.detect_peaks(facts.read_baseline(spark, _path(folder, "baseline")))
 
 
 def select_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +75,7 @@ def _reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def candidate_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Per candidate: which detectors fired and how strongly."""
-    return _out(_reasons(spark, folder))
+    return _reasons(spark, folder)
 
 
 def candidate_counts_by_tile(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +86,7 @@ def candidate_counts_by_tile(spark: SparkSession, folder: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate counts over a grid of dispersion and peak thresholds."""
-    return _out(de.threshold_sweep(facts.read_baseline(spark, _path(folder, "baseline"))))
+    return de.threshold_sweep(facts.read_baseline(spark, _path(folder, "baseline")))
 
 
 def regular_week(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +109,7 @@ def restrict_to_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def build_target(spark: SparkSession, folder: str) -> DataFrame:
     """Candidates' regular-week profile rows with their 85th percentile."""
     b = facts.read_baseline(spark, _path(folder, "baseline"))
-    return _out(ta.build_target(b, de.candidates_from_baseline(b)))
+    return ta.build_target(b, de.candidates_from_baseline(b))
 
 
 def profile_bin_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,12 +122,12 @@ def validate_baseline(spark: SparkSession, folder: str) -> DataFrame:
     quarantine with the first broken rule."""
     b = facts.read_baseline(spark, _path(folder, "baseline"))
     location = fresh_location(spark, "validated-baseline")
-    return _out(jobs.write_validated(qu.passed_baseline(b), qu.validate_baseline(b), location))
+    return jobs.write_validated(qu.passed_baseline(b), qu.validate_baseline(b), location)
 
 
 def approx_detect_peaks(spark: SparkSession, folder: str) -> DataFrame:
     """Peak detection with a sketch percentile."""
-    return _out(ap.approx_detect_peaks(facts.read_baseline(spark, _path(folder, "baseline"))))
+    return ap.approx_detect_peaks(facts.read_baseline(spark, _path(folder, "baseline")))
 
 
 # ---- lookups --------------------------------------------------------------------------------
@@ -180,7 +180,7 @@ def read_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def to_mph(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading's speed in mph."""
-    return _out(ob.to_mph(facts.read_observations(spark, _path(folder, "observations"))))
+    return ob.to_mph(facts.read_observations(spark, _path(folder, "observations")))
 
 
 def _located(spark: SparkSession, folder: str) -> tuple[DataFrame, Inputs]:
@@ -190,7 +190,7 @@ def _located(spark: SparkSession, folder: str) -> tuple[DataFrame, Inputs]:
 
 def attach_locale(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate readings with their locale."""
-    return _out(_located(spark, folder)[0])
+    return _located(spark, folder)[0]
 
 
 _LOCALIZED = [*KEY, "speed_kph", "utc_minute", "time_zone", "local_ts", "local_date"]
@@ -221,28 +221,28 @@ def holiday_exclusion_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def trim_high_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate readings within 1.25 times their segment's 85th percentile."""
-    return _out(ob.trim_high_outliers(_located(spark, folder)[0]))
+    return ob.trim_high_outliers(_located(spark, folder)[0])
 
 
 def trim_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per candidate segment: readings trimmed, unusable and kept."""
-    return _out(ob.trim_report(_located(spark, folder)[0]))
+    return ob.trim_report(_located(spark, folder)[0])
 
 
 def harmonic_bin_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Reading counts and reciprocal sums per candidate bin, before any cleaning."""
-    return _out(ob.harmonic_bin_stats(ob.assign_week_bins(ob.localize(_located(spark, folder)[0]))))
+    return ob.harmonic_bin_stats(ob.assign_week_bins(ob.localize(_located(spark, folder)[0])))
 
 
 def summarize_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Step-one bin statistics of candidate segments."""
-    return _out(step_one(_inputs(spark, folder)).bin_stats)
+    return step_one(_inputs(spark, folder)).bin_stats
 
 
 def summarize_all_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Bin statistics of every segment with readings and a locale."""
     i = _inputs(spark, folder)
-    return _out(ob.summarize_all_observations(i.observations, i.segments, i.process_groups, i.holidays))
+    return ob.summarize_all_observations(i.observations, i.segments, i.process_groups, i.holidays)
 
 
 def observation_quality_by_segment(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,12 +255,12 @@ def validate_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Readings quarantined with the first broken rule."""
     i = _inputs(spark, folder)
     passed, quarantined = (f(i.observations, i.segments) for f in (qu.passed_observations, qu.validate_observations))
-    return _out(jobs.write_validated(passed, quarantined, fresh_location(spark, "validated-observations")))
+    return jobs.write_validated(passed, quarantined, fresh_location(spark, "validated-observations"))
 
 
 def approx_segment_p85(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch 85th percentile of every segment's readings."""
-    return _out(ap.approx_segment_p85(facts.read_observations(spark, _path(folder, "observations"))))
+    return ap.approx_segment_p85(facts.read_observations(spark, _path(folder, "observations")))
 
 
 def approx_segments_per_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,7 +271,7 @@ def approx_segments_per_hour(spark: SparkSession, folder: str) -> DataFrame:
 def tune_trim_ratio_by_road_class(spark: SparkSession, folder: str) -> DataFrame:
     """A trim ratio learned per functional road class."""
     i = _inputs(spark, folder)
-    return _out(tu.tune_trim_ratio_by_road_class(i.observations, i.segments, i.baseline))
+    return tu.tune_trim_ratio_by_road_class(i.observations, i.segments, i.baseline)
 
 
 def trim_with_class_ratios(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,6 +282,21 @@ def trim_with_class_ratios(spark: SparkSession, folder: str) -> DataFrame:
     return tu.summarize_with_class_ratios(i.observations, candidates, i.segments, i.process_groups, i.holidays, ratios)
 
 
+def _clean(i: Inputs) -> DataFrame:
+    return cl.clean_readings(i.observations, i.segments, i.process_groups, i.holidays)
+
+
+def build_weekly_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete weekly profiles from readings alone, for segments without a usable stored one."""
+    return cl.weekly_profiles(_clean(_inputs(spark, folder)))
+
+
+def compare_profiles_to_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored profiles against the readings of their segments, and which of them are out of date."""
+    i = _inputs(spark, folder)
+    return cl.compare_profiles(i.baseline, _clean(i), de.candidates_from_baseline(i.baseline))
+
+
 # ---- step two -------------------------------------------------------------------------------
 
 
@@ -292,21 +307,12 @@ def _smoothed(spark: SparkSession, folder: str):
 
 def collect_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
     """Each bin-statistics row with its neighbours within 44 bins."""
-    df = sm.collect_neighbourhood(step_one(_inputs(spark, folder)).bin_stats)
-    rounded = F.transform(
-        "neighbours",
-        lambda x: F.struct(
-            x["bin"].alias("bin"),
-            F.round(x["inv_speed_sum"] + F.lit(1e-9), 6).alias("inv_speed_sum"),
-            x["n_obs"].alias("n_obs"),
-        ),
-    )
-    return df.withColumn("neighbours", rounded)
+    return sm.collect_neighbourhood(step_one(_inputs(spark, folder)).bin_stats)
 
 
 def adaptive_harmonic_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Observed bins re-estimated by the adaptive harmonic mean."""
-    return _out(_smoothed(spark, folder)[0])
+    return _smoothed(spark, folder)[0]
 
 
 def _aligned(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,7 +322,7 @@ def _aligned(spark: SparkSession, folder: str) -> DataFrame:
 
 def align_bins(spark: SparkSession, folder: str) -> DataFrame:
     """Smoothed bins paired with the candidate's profile rows."""
-    return _out(_aligned(spark, folder))
+    return _aligned(spark, folder)
 
 
 def rolling_max_stddev(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,18 +372,18 @@ def dilate_flags(spark: SparkSession, folder: str) -> DataFrame:
 def merge_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Final speed and the fifteen diagnostic columns of each aligned bin."""
     df = co.dilate_flags(co.blend_replacements(_classified(spark, folder)))
-    return _out(co.merge_corrections(df))
+    return co.merge_corrections(df)
 
 
 def correct_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Step two over the step-one results."""
     one = step_one(_inputs(spark, folder))
-    return _out(co.correct_profiles(one.bin_stats, one.target))
+    return co.correct_profiles(one.bin_stats, one.target)
 
 
 def detect_and_correct(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job in one plan: every corrected bin with its flag."""
-    return _out(run_detect_and_correct(_inputs(spark, folder)))
+    return run_detect_and_correct(_inputs(spark, folder))
 
 
 # ---- publishing and review ------------------------------------------------------------------
@@ -392,19 +398,19 @@ def _completed(spark: SparkSession, folder: str):
 
 def complete_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Every target bin: corrected where observed, else the baseline."""
-    return _out(_completed(spark, folder)[0])
+    return _completed(spark, folder)[0]
 
 
 def overlay_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Every baseline row with the corrected speed where there is one."""
     completed, one, i, _ = _completed(spark, folder)
-    return _out(pu.overlay_corrections(i.baseline, completed, one.candidates))
+    return pu.overlay_corrections(i.baseline, completed, one.candidates)
 
 
 def to_delivery_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The overlaid profiles in the delivery layout."""
     completed, one, i, _ = _completed(spark, folder)
-    return _out(pu.to_delivery_schema(pu.overlay_corrections(i.baseline, completed, one.candidates)))
+    return pu.to_delivery_schema(pu.overlay_corrections(i.baseline, completed, one.candidates))
 
 
 def flag_counts_by_tile(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,12 +420,12 @@ def flag_counts_by_tile(spark: SparkSession, folder: str) -> DataFrame:
 
 def correction_impact_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Per corrected segment: bins changed and by how much."""
-    return _out(rv.correction_impact_by_segment(run_detect_and_correct(_inputs(spark, folder))))
+    return rv.correction_impact_by_segment(run_detect_and_correct(_inputs(spark, folder)))
 
 
 def correction_impact_by_slot(spark: SparkSession, folder: str) -> DataFrame:
     """Per tile, day type and slot: how many corrected bins changed and by how much."""
-    return _out(rv.correction_impact_by_slot(run_detect_and_correct(_inputs(spark, folder))))
+    return rv.correction_impact_by_slot(run_detect_and_correct(_inputs(spark, folder)))
 
 
 def uncorrectable_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -444,24 +450,24 @@ def read_stage(spark: SparkSession, folder: str) -> DataFrame:
     one = step_one(_inputs(spark, folder))
     location = fresh_location(spark, "stage")
     jobs.write_stage(one.bin_stats, one.target, location)
-    return _out(jobs.read_stage(spark, location).bin_stats)
+    return jobs.read_stage(spark, location).bin_stats
 
 
 def order_bin_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Staged bin statistics laid out by day type, then slot, within each tile."""
-    return _out(jobs.order_bin_stats(step_one(_inputs(spark, folder)).bin_stats))
+    return jobs.order_bin_stats(step_one(_inputs(spark, folder)).bin_stats)
 
 
 def segment_filtering_job(spark: SparkSession, folder: str) -> DataFrame:
     """Step one over all tiles, staged to a fresh location."""
-    return _out(jobs.segment_filtering_job(spark, folder, fresh_location(spark, "stage")))
+    return jobs.segment_filtering_job(spark, folder, fresh_location(spark, "stage"))
 
 
 def correction_job(spark: SparkSession, folder: str) -> DataFrame:
     """Step two over a fresh stage of all tiles."""
     stage = fresh_location(spark, "stage")
     jobs.segment_filtering_job(spark, folder, stage)
-    return _out(jobs.correction_job(spark, stage, fresh_location(spark, "corrections")))
+    return jobs.correction_job(spark, stage, fresh_location(spark, "corrections"))
 
 
 def write_corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -474,12 +480,12 @@ def rerun_tile_range(spark: SparkSession, folder: str) -> DataFrame:
     """The two-step job completed tile by tile into a fresh output, then rerun unchanged."""
     location = fresh_location(spark, "corrections")
     jobs.rerun_tile_range(spark, folder, location)
-    return _out(jobs.rerun_tile_range(spark, folder, location))
+    return jobs.rerun_tile_range(spark, folder, location)
 
 
 def publish_corrected_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The corrected profile set written in the delivery layout."""
-    return _out(jobs.publish_corrected_profiles(spark, folder, fresh_location(spark, "published")))
+    return jobs.publish_corrected_profiles(spark, folder, fresh_location(spark, "published"))
 
 
 # ---- streaming ------------------------------------------------------------------------------
@@ -489,12 +495,12 @@ def stream_bin_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Bin statistics maintained while readings arrive as a stream."""
     from speedprofile.streaming.bin_stats import run_bin_stats_stream
 
-    return _out(run_bin_stats_stream(spark, folder, fresh_location(spark, "stream")))
+    return run_bin_stats_stream(spark, folder, fresh_location(spark, "stream"))
 
 
 def stream_quarantine_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Readings validated as they arrive; returns the quarantined rows."""
     from speedprofile.streaming.quarantine import run_quarantine_stream
 
-    return _out(run_quarantine_stream(spark, folder, fresh_location(spark, "stream")).quarantined)
+    return run_quarantine_stream(spark, folder, fresh_location(spark, "stream")).quarantined
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for running the job at scale. Adaptive execution sizes shuffles at runtime, splits
 # skewed join partitions and turns joins whose measured side is small into broadcasts.
@@ -43,3 +43,10 @@ def scratch_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run's output under the scratch root."""
     return f"{scratch_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """df written once as Parquet under the scratch root and read back, for results that several steps read."""
+    location = fresh_location(df.sparkSession, name)
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)

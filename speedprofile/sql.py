@@ -310,6 +310,68 @@ all_locales AS (
 )""",
     _located("all_locales e ON e.segment_id = o.segment_id"),
 ) + _STATS_OUT
+# Clean readings of every segment: positive, complete, counted once, located, not on holidays, trimmed.
+CLEAN = """
+c_located AS (
+  SELECT o.tilegroup, o.segment_id, o.utc_minute, o.speed_kph * 0.621371 AS speed_mph, g.holiday_region_id,
+         timezone(g.time_zone, to_timestamp(o.utc_minute * 60)) AS local_ts
+  FROM (SELECT DISTINCT tilegroup, segment_id, speed_kph, utc_minute FROM observations
+        WHERE speed_kph > 0 AND utc_minute IS NOT NULL) o
+  JOIN segments s ON s.segment_id = o.segment_id
+  JOIN process_groups g ON g.process_group_id = s.process_group_id
+),
+c_scored AS (
+  SELECT *, quantile_cont(speed_mph, 0.85) OVER (PARTITION BY tilegroup, segment_id) AS p85 FROM c_located
+),
+clean AS (
+  SELECT tilegroup, segment_id, utc_minute, speed_mph, local_ts, CAST(local_ts AS DATE) AS local_date,
+         CAST((isodow(local_ts) % 7) * 96 + hour(local_ts) * 4 + minute(local_ts) // 15 AS INTEGER) AS bin
+  FROM c_scored s
+  WHERE local_ts IS NOT NULL AND speed_mph / p85 <= 1.25
+    AND NOT EXISTS (SELECT 1 FROM hdays h
+                    WHERE h.holiday_region_id = s.holiday_region_id AND h.holiday_day = CAST(s.local_ts AS DATE))
+)"""
+
+# Every bin with its own readings, then the first radius whose window holds 24 of them.
+WEEKLY = """
+own AS (
+  SELECT tilegroup, segment_id, bin, count(*) AS n, sum(1 / (speed_mph + 0.1)) AS s, stddev_samp(speed_mph) AS stddev,
+         count(DISTINCT date_trunc('week', local_date + 1)) AS weeks
+  FROM clean GROUP BY ALL
+),
+grid AS (
+  SELECT tilegroup, segment_id, CAST(b AS INTEGER) AS bin FROM (SELECT DISTINCT tilegroup, segment_id FROM own), range(672) r(b)
+),
+by_distance AS (
+  SELECT g.tilegroup, g.segment_id, g.bin, abs(o.bin - g.bin) AS d, sum(o.n) AS n, sum(o.s) AS s
+  FROM grid g JOIN own o ON o.tilegroup = g.tilegroup AND o.segment_id = g.segment_id AND o.bin BETWEEN g.bin - 44 AND g.bin + 44
+  GROUP BY ALL
+),
+within AS (
+  SELECT *, sum(n) OVER (PARTITION BY tilegroup, segment_id, bin ORDER BY d) - n AS nearer FROM by_distance
+),
+weekly AS (
+  SELECT g.tilegroup, g.segment_id, g.bin, w.speed_mph, CAST(coalesce(o.n, 0) AS INTEGER) AS points, o.stddev,
+         CAST(coalesce(o.weeks, 0) AS INTEGER) AS week_count
+  FROM grid g
+  LEFT JOIN (SELECT tilegroup, segment_id, bin, sum(n) / sum(s) AS speed_mph FROM within WHERE nearer < 24 GROUP BY ALL) w
+    USING (tilegroup, segment_id, bin)
+  LEFT JOIN own o USING (tilegroup, segment_id, bin)
+)"""
+COMPARED = """
+profile AS (SELECT tilegroup, segment_id, bin, min(speed_mph) AS speed_mph FROM baseline GROUP BY ALL),
+gaps AS (
+  SELECT c.tilegroup, c.segment_id, c.speed_mph - p.speed_mph AS gap
+  FROM clean c JOIN profile p USING (tilegroup, segment_id, bin) WHERE p.speed_mph IS NOT NULL
+),
+compared AS (
+  SELECT tilegroup, segment_id, count(*) AS readings, quantile_cont(gap, 0.5) AS median_gap,
+         count(*) >= 24 AND abs(quantile_cont(gap, 0.5)) > 10 AS outdated,
+         (tilegroup, segment_id) IN (SELECT (tilegroup, segment_id) FROM candidates) AS candidate
+  FROM gaps GROUP BY tilegroup, segment_id
+)"""
+WEEKLY_PROFILES = _with(HOLIDAYS, CLEAN, WEEKLY) + "SELECT * FROM weekly"
+PROFILES_AGAINST_READINGS = _with(HOLIDAYS, CANDIDATES, CLEAN, COMPARED) + "SELECT * FROM compared"
 SMOOTHED_BINS = _with(*STEP_ONE, SMOOTHED) + """
 SELECT tilegroup, segment_id, country_code, iso_weekday, day_type, slot, bin, inv_speed_sum,
        n_obs, local_mph, radius FROM smoothed"""
@@ -526,6 +588,8 @@ def by_query() -> dict[str, str]:
         "observation_quality_by_segment": OBSERVATION_QUALITY,
         "validate_observations": OBSERVATION_QUARANTINE,
         "stream_quarantine_observations": OBSERVATION_QUARANTINE,
+        "build_weekly_profiles": WEEKLY_PROFILES,
+        "compare_profiles_to_readings": PROFILES_AGAINST_READINGS,
         "adaptive_harmonic_mean": SMOOTHED_BINS,
         "align_bins": ALIGNED_BINS,
         "rolling_max_stddev": ROLLING_MAX_STDDEV,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from speedprofile import schemas
 from speedprofile.errors import OutputExistsError
-from speedprofile.operators.observe import segment_percentile, with_weighted_percentile
+from speedprofile.operators.observe import segment_percentile
 from speedprofile.plans import jobs
 from speedprofile.sources import tiles
 from speedprofile.streaming.bin_stats import reading_stream
@@ -60,7 +60,8 @@ def test_percentile_by_bands_is_exact(spark):
     )
     one = spark.createDataFrame([(1, 99, 50.0, 1), (1, 98, None, 2), (1, 97, 10.0, 1), (1, 97, 80.0, 1)], "tilegroup int, segment_id long, speed_mph double, n long")
     counts = rows.union(one).cache()
-    want = {r.segment_id: r.p85_mph for r in with_weighted_percentile(counts, 0.85).select("segment_id", "p85_mph").distinct().collect()}
+    whole = counts.groupBy("segment_id").agg(F.percentile("speed_mph", 0.85, F.col("n")).alias("p85_mph"))
+    want = {r.segment_id: r.p85_mph for r in whole.collect()}
     got = {r.segment_id: r.p85_mph for r in segment_percentile(counts, 0.85).collect()}
     assert want.pop(98) is None
     assert got == pytest.approx(want)

@@ -1,5 +1,8 @@
 """Plan shape: no Python evaluation, no pair-producing joins, pruned and filtered scans."""
 
+from dataclasses import replace
+
+from speedprofile.operators.observe import attach_locale, speed_counts
 from speedprofile.plans.inputs import Inputs
 from speedprofile.plans.pipeline import detect_and_correct, step_one
 from speedprofile.sources.facts import read_baseline
@@ -21,8 +24,24 @@ def test_tile_range_reaches_the_scan(spark, small):
 
 
 def test_readings_scan_reads_only_needed_columns(spark, small):
-    text = plan_text(step_one(Inputs.from_folder(spark, small)).bin_stats)
+    i = Inputs.from_folder(spark, small)
+    located = attach_locale(i.observations, step_one(i).enriched)
+    text = plan_text(speed_counts(located, i.holidays))
     schemas = [line for line in text.splitlines() if "observations.parquet" in line or "ReadSchema" in line]
     read = [s for s in schemas if "speed_kph" in s]
     assert read and all("utc_minute" in s for s in read)
     assert not any("week_count" in s for s in read)
+
+
+def test_summary_reads_each_reading_once(spark, small):
+    inputs = Inputs.from_folder(spark, small)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    watched = inputs.observations.mapInArrow(counted, inputs.observations.schema)
+    assert step_one(replace(inputs, observations=watched)).bin_stats.count() > 0
+    assert read.value == inputs.observations.count()
