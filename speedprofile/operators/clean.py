@@ -118,7 +118,9 @@ def weekly_profiles(clean: DataFrame, params: Params = DEFAULT) -> DataFrame:
         F.sum("points").over(rising).alias("n"), F.sum("pace").over(rising).alias("s"),
     )
     in_order = F.array_sort(F.collect_list(F.struct("bin", "points", "stddev", "week_count", "n", "s")))
-    weeks = running.groupBy(*KEY).agg(in_order.alias("bins")).select(*KEY, "bins", F.col("bins.n").alias("n"), F.col("bins.s").alias("s"))
+    # Taken out by transform, the totals are computed once per segment; "bins.n" would be for each use.
+    n, s = F.transform("bins", lambda x: x["n"]).alias("n"), F.transform("bins", lambda x: x["s"]).alias("s")
+    weeks = running.groupBy(*KEY).agg(in_order.alias("bins")).select(*KEY, "bins", n, s)
 
     def estimate(x: Column) -> Column:
         radius = _smallest_radius(F.col("n"), x["bin"], params)

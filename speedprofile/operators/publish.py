@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speedprofile.config import KEY
+from speedprofile.config import BINS_PER_WEEK, KEY
 from speedprofile.operators.joins import row_count_at_most
 
 BIN_KEY = [*KEY, "bin"]
@@ -82,3 +82,37 @@ def to_delivery_schema(overlaid: DataFrame) -> DataFrame:
         F.round(F.col("corrected_mph"), 0).cast("int").alias("speed_mph"),
         "points", "stddev", "week_count",
     )
+
+
+def full_weeks(baseline: DataFrame, completed: DataFrame, compared: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Every bin of the week for every profiled segment, each with the first speed that applies, and its source.
+
+    'readings': built from readings (weekly), where they show the stored profile to be outdated (compared);
+    'corrected': a corrected anomaly (completed); 'profile': the stored speed; 'readings' again, where
+    none is stored; else 'none'. Speeds are rounded half away from zero. points, stddev and week_count
+    come from the same side as the speed. Repeated stored rows count once; stray bins are left out.
+    """
+    columns = ("speed_mph", "points", "stddev", "week_count")
+    stored = baseline.groupBy(*BIN_KEY).agg(F.min(F.struct(*columns)).alias("p"))
+    # One row per segment carries the whole week out, so the bins a profile lacks appear too.
+    week = F.explode(F.sequence(F.lit(0), F.lit(BINS_PER_WEEK - 1))).alias("bin")
+    grid = baseline.select(*KEY).distinct().select(*KEY, week)
+    corrected = completed.where((F.col("flag") > 0) & F.col("corrected_mph").isNotNull()).select(*BIN_KEY, "corrected_mph")
+    built = weekly.select(*BIN_KEY, F.struct(*columns).alias("w"))
+    rows = (
+        grid.join(stored, BIN_KEY, "left").join(built, BIN_KEY, "left").join(corrected, BIN_KEY, "left")
+        .join(compared.select(*KEY, "outdated"), list(KEY), "left")
+    )
+    from_readings = F.col("w.speed_mph").isNotNull()
+    source = (
+        F.when(F.col("outdated") & from_readings, "readings")
+        .when(F.col("corrected_mph").isNotNull(), "corrected")
+        .when(F.col("p.speed_mph").isNotNull(), "profile")
+        .when(from_readings, "readings")
+        .otherwise("none")
+    )
+    rows = rows.withColumn("source", source).withColumn("side", F.when(F.col("source") == "readings", F.col("w")).otherwise(F.col("p")))
+    speed = F.when(F.col("source") == "corrected", F.col("corrected_mph")).otherwise(F.col("side.speed_mph"))
+    return rows.select(
+        *BIN_KEY, F.round(speed, 0).cast("int").alias("speed_mph"), *[f"side.{c}" for c in columns[1:]], "source"
+    )

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speedprofile import schemas
-from speedprofile.config import DEFAULT, Params
+from speedprofile.config import BINS_PER_WEEK, DEFAULT, KEY, Params
 from speedprofile.errors import PublishCheckError
+from speedprofile.operators.clean import clean_readings, compare_profiles, weekly_profiles
 from speedprofile.operators.correct import correct_profiles
-from speedprofile.operators.publish import complete_profiles, overlay_corrections, to_delivery_schema
+from speedprofile.operators.publish import complete_profiles, full_weeks, overlay_corrections, to_delivery_schema
 from speedprofile.plans.inputs import Inputs
 from speedprofile.plans.pipeline import detect_and_correct, step_one
+from speedprofile.session import stored
 from speedprofile.sources import tiles as tiled
 
 BIN_STATS, TARGET = "bin_stats", "target"
@@ -218,6 +220,49 @@ def publish_corrected_profiles(
     return read_delivery(spark, location)
 
 
+def full_week_profiles(inputs: Inputs, params: Params = DEFAULT) -> DataFrame:
+    """672 bins for every profiled segment: corrected where anomalous, rebuilt from readings where missing or wrong."""
+    one = step_one(inputs, params, keep_target=True)
+    completed = complete_profiles(one.target, correct_profiles(one.bin_stats, one.target, params))
+    clean = stored(
+        clean_readings(inputs.observations, inputs.segments, inputs.process_groups, inputs.holidays, params),
+        "clean-readings",
+    )
+    compared = compare_profiles(inputs.baseline, clean, one.candidates, params=params)
+    return full_weeks(inputs.baseline, completed, compared, weekly_profiles(clean, params))
+
+
+def check_full_weeks(profiles: DataFrame, segments: int) -> None:
+    """Fail unless `profiles` holds exactly the 672 bins of the week for each of a number of segments."""
+    whole = (F.count(F.lit(1)) == BINS_PER_WEEK) & (F.countDistinct("bin") == BINS_PER_WEEK)
+    found = profiles.groupBy(*KEY).agg(whole.alias("whole")).groupBy("whole").count()
+    counts = {r["whole"]: r["count"] for r in found.collect()}
+    if counts.get(False) or counts.get(True, 0) != segments:
+        raise PublishCheckError(f"{counts.get(True, 0)} of {segments} segments have a full week; not published")
+
+
+def publish_full_weeks(
+    spark: SparkSession, folder: str, location: str, files_per_tile: int = 16, overwrite: bool = False,
+    params: Params = DEFAULT,
+) -> DataFrame:
+    """Produce, write and check the full-week profile set; return it as published.
+
+    Readers see it only once every profiled segment is found to have its 672 bins on storage.
+    """
+    tiled.check_absent(spark, location, None, overwrite)
+    inputs = Inputs.from_folder(spark, folder)
+    run = tiled.write_run(full_week_profiles(inputs, params), location, files_per_tile, bucket_by=("segment_id", "bin"))
+    segments = inputs.baseline.select(*KEY).distinct().count()
+    if segments:
+        check_full_weeks(tiled.read_run(spark, location, run), segments)
+    tiled.commit_run(spark, location, run, commit_empty=sorted(tiled.committed_tiles(spark, location)))
+    return read_full_weeks(spark, location)
+
+
+def read_full_weeks(spark: SparkSession, location: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    return tiled.read_tiles(spark, location, schemas.FULL_WEEKS, lo, hi)
+
+
 def upsert_corrections(
     spark: SparkSession, folder: str, location: str, tiles: Iterable[int], files_per_tile: int = 16,
     params: Params = DEFAULT,

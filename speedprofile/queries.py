@@ -16,6 +16,7 @@ from speedprofile.operators import approx as ap
 from speedprofile.operators import clean as cl
 from speedprofile.operators import correct as co
 from speedprofile.operators import detect as de
+from speedprofile.operators import events as ev
 from speedprofile.operators import locale as lo
 from speedprofile.operators import observe as ob
 from speedprofile.operators import publish as pu
@@ -25,11 +26,12 @@ from speedprofile.operators import smooth as sm
 from speedprofile.operators import target as ta
 from speedprofile.operators import tuning as tu
 from speedprofile.operators.joins import materialize
+from speedprofile.plans import backtest as ba
 from speedprofile.plans import jobs
 from speedprofile.plans.inputs import Inputs
 from speedprofile.plans.pipeline import detect_and_correct as run_detect_and_correct
 from speedprofile.plans.pipeline import step_one
-from speedprofile.session import fresh_location
+from speedprofile.session import fresh_location, stored
 from speedprofile.sources import facts, lookups
 
 
@@ -297,6 +299,23 @@ def compare_profiles_to_readings(spark: SparkSession, folder: str) -> DataFrame:
     return cl.compare_profiles(i.baseline, _clean(i), de.candidates_from_baseline(i.baseline))
 
 
+def find_slowdowns(spark: SparkSession, folder: str) -> DataFrame:
+    """When each road ran well below its usual speed for that time of the week."""
+    clean = stored(_clean(_inputs(spark, folder)), "clean-readings")
+    return ev.slowdowns(clean, cl.weekly_profiles(clean))
+
+
+def detect_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The date from which on each road's speed differed most from before, and whether it changed for good."""
+    return ev.level_shifts(_clean(_inputs(spark, folder)))
+
+
+def audit_holiday_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Holidays the calendar lacks, and listed ones on which traffic ran as on a working day."""
+    i = _inputs(spark, folder)
+    return ev.audit_holidays(cl.clean_readings(i.observations, i.segments, i.process_groups, None), i.holidays)
+
+
 # ---- step two -------------------------------------------------------------------------------
 
 
@@ -488,6 +507,24 @@ def publish_corrected_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.publish_corrected_profiles(spark, folder, fresh_location(spark, "published"))
 
 
+def publish_full_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile set with all 672 bins of every profiled segment, each with its source."""
+    return jobs.publish_full_weeks(spark, folder, fresh_location(spark, "full-weeks"))
+
+
+# ---- checks of the correction ---------------------------------------------------------------
+
+
+def backtest_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Old and corrected speeds against readings after those the correction used."""
+    return ba.backtest_corrections(_inputs(spark, folder))
+
+
+def tune_correction_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """Detection limits compared by how well the profiles they correct predict later readings."""
+    return ba.tune_correction_limits(_inputs(spark, folder))
+
+
 # ---- streaming ------------------------------------------------------------------------------
 
 

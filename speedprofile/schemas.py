@@ -58,6 +58,10 @@ DELIVERY = _struct(
     "tilegroup int, segment_id bigint, bin int, speed_mph int, points int, stddev double,"
     " week_count int"
 )
+FULL_WEEKS = _struct(
+    "tilegroup int, segment_id bigint, bin int, speed_mph int, points int, stddev double,"
+    " week_count int, source string"
+)
 
 # Stored types that read losslessly as a declared type.
 _WIDENS_TO = {

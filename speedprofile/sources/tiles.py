@@ -161,6 +161,38 @@ def run_report(spark: SparkSession, location: str, run: str) -> DataFrame:
     )
 
 
+def read_run(spark: SparkSession, location: str, run: str) -> DataFrame:
+    """The rows a run wrote, committed or not, to check them before they are published."""
+    return _raw(spark, location).where(F.col("run") == run)
+
+
+def stale_runs(spark: SparkSession, location: str) -> DataFrame:
+    """(tilegroup, stale_runs, stale_rows, stale_files, stale_bytes, paths) of runs that a later commit replaced.
+
+    Lists only data that is still on storage. No reader opens the listed files, so an operator may
+    delete them; current runs and unfinished writes are never listed. Changes nothing.
+    """
+    schema = "tilegroup int, stale_runs bigint, stale_rows bigint, stale_files bigint, stale_bytes bigint, paths array<string>"
+    raw = _raw(spark, location)
+    if raw is None:
+        return spark.createDataFrame([], schema)
+    current = latest_commits(spark, location).select("tilegroup", F.col("run").alias("current"))
+    replaced = read_commits(spark, location).join(current, "tilegroup").where("run != current")
+    files = raw.select("tilegroup", "run", "_metadata.file_path", "_metadata.file_size").join(
+        F.broadcast(replaced.select("tilegroup", "run").distinct()), ["tilegroup", "run"], "left_semi"
+    )
+    per_file = files.groupBy("tilegroup", "run", "file_path").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("file_size").alias("bytes")
+    )
+    return per_file.groupBy("tilegroup").agg(
+        F.countDistinct("run").alias("stale_runs"),
+        F.sum("rows").alias("stale_rows"),
+        F.count(F.lit(1)).alias("stale_files"),
+        F.sum("bytes").alias("stale_bytes"),
+        F.collect_list("file_path").alias("paths"),
+    )
+
+
 def commit_run(spark: SparkSession, location: str, run: str, commit_empty: Iterable[int] = ()) -> DataFrame:
     """Make a run visible: one commit record per tile it wrote, and per tile in commit_empty
     (committed with no rows, so an empty result still replaces what the tile held).

@@ -546,6 +546,104 @@ SELECT g.max_sd, g.max_ratio,
 FROM grid g, seg GROUP BY g.max_sd, g.max_ratio"""
 
 
+FULL_WEEKS = _with(*STEP_TWO, COMPLETED, CLEAN, WEEKLY, COMPARED) + """
+SELECT g.tilegroup, g.segment_id, g.bin,
+       CAST(round(CASE source WHEN 'readings' THEN w_mph WHEN 'corrected' THEN c_mph ELSE p_mph END) AS INTEGER) AS speed_mph,
+       CASE source WHEN 'readings' THEN w_points ELSE p_points END AS points,
+       CASE source WHEN 'readings' THEN w_stddev ELSE p_stddev END AS stddev,
+       CASE source WHEN 'readings' THEN w_weeks ELSE p_weeks END AS week_count, source
+FROM (
+  SELECT k.tilegroup, k.segment_id, CAST(r.b AS INTEGER) AS bin,
+         w.speed_mph AS w_mph, w.points AS w_points, w.stddev AS w_stddev, w.week_count AS w_weeks,
+         p.speed_mph AS p_mph, p.points AS p_points, p.stddev AS p_stddev, p.week_count AS p_weeks, c.corrected_mph AS c_mph,
+         CASE WHEN coalesce(m.outdated, false) AND w.speed_mph IS NOT NULL THEN 'readings'
+              WHEN c.corrected_mph IS NOT NULL THEN 'corrected'
+              WHEN p.speed_mph IS NOT NULL THEN 'profile'
+              WHEN w.speed_mph IS NOT NULL THEN 'readings' ELSE 'none' END AS source
+  FROM (SELECT DISTINCT tilegroup, segment_id FROM baseline) k CROSS JOIN range(672) r(b)
+  LEFT JOIN weekly w ON w.tilegroup = k.tilegroup AND w.segment_id = k.segment_id AND w.bin = r.b
+  LEFT JOIN (SELECT DISTINCT * FROM baseline) p ON p.tilegroup = k.tilegroup AND p.segment_id = k.segment_id AND p.bin = r.b
+  LEFT JOIN (SELECT * FROM completed WHERE flag > 0) c
+    ON c.tilegroup = k.tilegroup AND c.segment_id = k.segment_id AND c.bin = r.b
+  LEFT JOIN compared m ON m.tilegroup = k.tilegroup AND m.segment_id = k.segment_id
+) g"""
+
+
+# Each side sees its own readings only, under the name of the whole table.
+BACKTEST = f"""
+SELECT p.tilegroup, p.flag, count(*) AS readings, avg(abs(h.speed_mph - p.baseline_mph)) AS baseline_mae,
+       avg(abs(h.speed_mph - p.corrected_mph)) AS corrected_mae
+FROM ({_with("observations AS (SELECT * FROM observations WHERE utc_minute >= 28843200)", *STEP_ONE)}
+      SELECT tilegroup, segment_id, speed_mph,
+             CAST((isodow(local_ts) % 7) * 96 + hour(local_ts) * 4 + minute(local_ts) // 15 AS INTEGER) AS bin
+      FROM cleaned) h
+JOIN ({_with("observations AS (SELECT * FROM observations WHERE utc_minute < 28843200)", *STEP_TWO, COMPLETED)}
+      SELECT * FROM completed WHERE baseline_mph IS NOT NULL AND corrected_mph IS NOT NULL) p
+  ON p.tilegroup = h.tilegroup AND p.segment_id = h.segment_id AND p.bin = h.bin
+GROUP BY p.tilegroup, p.flag"""
+
+
+SLOWDOWNS = _with(HOLIDAYS, CLEAN, WEEKLY, """
+minutes AS (
+  SELECT c.tilegroup, c.segment_id, c.utc_minute, avg(c.speed_mph / w.speed_mph) AS ratio, count(*) AS n
+  FROM clean c JOIN weekly w USING (tilegroup, segment_id, bin) GROUP BY ALL
+),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY tilegroup, segment_id ORDER BY utc_minute) AS i FROM minutes),
+slow AS (
+  SELECT *, coalesce(i - lag(i) OVER w > 1 OR utc_minute - lag(utc_minute) OVER w > 30, true) AS starts
+  FROM numbered WHERE ratio < 0.8 WINDOW w AS (PARTITION BY tilegroup, segment_id ORDER BY utc_minute)
+),
+runs AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY tilegroup, segment_id ORDER BY utc_minute) AS run FROM slow)""") + """
+SELECT tilegroup, segment_id, min(utc_minute) AS first_minute, max(utc_minute) AS last_minute, CAST(sum(n) AS BIGINT) AS readings,
+       avg(ratio) AS mean_ratio, min(ratio) AS min_ratio
+FROM runs GROUP BY tilegroup, segment_id, run
+HAVING count(*) >= 3 AND max(utc_minute) - min(utc_minute) >= 15"""
+LEVEL_SHIFTS = _with(HOLIDAYS, CLEAN, """
+days AS (
+  SELECT tilegroup, segment_id, local_date, avg(speed_mph - usual) AS v, count(*) AS n
+  FROM (SELECT *, avg(speed_mph) OVER (PARTITION BY tilegroup, segment_id, isodow(local_ts) > 5, hour(local_ts)) AS usual FROM clean)
+  GROUP BY ALL
+),
+splits AS (
+  SELECT s.tilegroup, s.segment_id, s.local_date, sum(d.n) AS readings,
+         avg(d.v) FILTER (WHERE d.local_date >= s.local_date) - avg(d.v) FILTER (WHERE d.local_date < s.local_date) AS shift,
+         var_pop(d.v) FILTER (WHERE d.local_date >= s.local_date) * count(*) FILTER (WHERE d.local_date >= s.local_date)
+         + var_pop(d.v) FILTER (WHERE d.local_date < s.local_date) * count(*) FILTER (WHERE d.local_date < s.local_date) AS squares
+  FROM days s JOIN days d USING (tilegroup, segment_id) GROUP BY ALL
+  HAVING count(*) FILTER (WHERE d.local_date >= s.local_date) >= 7 AND count(*) FILTER (WHERE d.local_date < s.local_date) >= 7
+     AND sum(d.n) FILTER (WHERE d.local_date >= s.local_date) >= 24 AND sum(d.n) FILTER (WHERE d.local_date < s.local_date) >= 24
+)""") + """
+SELECT tilegroup, segment_id, CAST(readings AS BIGINT) AS readings, local_date AS shift_date, shift AS shift_mph,
+       abs(shift) > 10 AS shifted
+FROM splits
+QUALIFY row_number() OVER (PARTITION BY tilegroup, segment_id ORDER BY round(squares, 6), local_date) = 1"""
+# hdays is emptied for the cleaning and read under another name for the audit.
+HOLIDAY_AUDIT = _with(HOLIDAYS.replace("hdays AS", "listed_days AS"), """
+hdays AS (SELECT * FROM listed_days WHERE false)""", CLEAN.replace("SELECT tilegroup, segment_id, utc_minute, speed_mph,", "SELECT holiday_region_id, tilegroup, segment_id, utc_minute, speed_mph,"), """
+dated AS (
+  SELECT c.*, hour(local_ts) AS h, isodow(local_ts) > 5 AS weekend, l.holiday_day IS NOT NULL AS listed
+  FROM clean c LEFT JOIN listed_days l ON l.holiday_region_id = c.holiday_region_id AND l.holiday_day = c.local_date
+  WHERE c.holiday_region_id IS NOT NULL
+),
+usual AS (
+  SELECT holiday_region_id, tilegroup, segment_id, h, avg(speed_mph) FILTER (WHERE NOT weekend) AS w, avg(speed_mph) FILTER (WHERE weekend) AS e
+  FROM dated WHERE NOT listed GROUP BY ALL
+),
+fitted AS (
+  SELECT holiday_region_id, local_date, listed, speed_mph - w AS x, e - w AS d,
+         sum((speed_mph - w) * (e - w)) OVER (PARTITION BY holiday_region_id, local_date)
+         / nullif(sum((e - w) * (e - w)) OVER (PARTITION BY holiday_region_id, local_date), 0) AS likeness
+  FROM dated JOIN usual USING (holiday_region_id, tilegroup, segment_id, h)
+  WHERE NOT weekend AND w IS NOT NULL AND e IS NOT NULL
+)""") + """
+SELECT holiday_region_id, local_date, readings, listed, weekend_likeness, std_error,
+       coalesce(readings >= 24 AND CASE WHEN listed THEN weekend_likeness + 3 * std_error < 0.5
+                                        ELSE weekend_likeness - 3 * std_error > 0.5 END, false) AS suspect
+FROM (SELECT holiday_region_id, local_date, count(*) AS readings, listed, max(likeness) AS weekend_likeness,
+             sqrt(sum((x - likeness * d) * (x - likeness * d)) / nullif(count(*) - 1, 0) / nullif(sum(d * d), 0)) AS std_error
+      FROM fitted GROUP BY holiday_region_id, local_date, listed)"""
+
+
 def by_query() -> dict[str, str]:
     """SQL per query name, for the queries whose result it states exactly."""
     return {
@@ -608,6 +706,11 @@ def by_query() -> dict[str, str]:
         "overlay_corrections": OVERLAID_PROFILES,
         "to_delivery_schema": DELIVERY_PROFILES,
         "publish_corrected_profiles": DELIVERY_PROFILES,
+        "find_slowdowns": SLOWDOWNS,
+        "detect_level_shifts": LEVEL_SHIFTS,
+        "audit_holiday_calendar": HOLIDAY_AUDIT,
+        "publish_full_weeks": FULL_WEEKS,
+        "backtest_corrections": BACKTEST,
         "flag_counts_by_tile": FLAG_COUNTS,
         "correction_impact_by_segment": CORRECTION_IMPACT,
         "correction_impact_by_slot": CORRECTION_IMPACT_BY_SLOT,
