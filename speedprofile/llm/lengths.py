@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from speedprofile.llm.storage import prepare
+from speedprofile.llm.storage import prepare, written
 from speedprofile.llm.tokens import encoder
 
 # Lengths are summed in blocks of this many, so no task sorts the whole histogram.
@@ -21,7 +21,7 @@ BLOCK = 4096
 
 
 def length_histogram(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
-    """(length, documents): how many documents encode to exactly `length` ids.
+    """(length, documents): how many documents encode to exactly `length` ids, stored for any number of uses.
 
     Null and empty texts count at length 0. An empty table gives an empty histogram. Each batch is
     counted before the shuffle, which carries one row per length and task.
@@ -36,7 +36,7 @@ def length_histogram(docs: DataFrame, tokenizer: str, text: str = "text") -> Dat
             yield pd.DataFrame({"length": list(total), "documents": list(total.values())})
 
     counted = docs.select(F.col(text).alias("text")).mapInPandas(count, "length long, documents long")
-    return counted.groupBy("length").agg(F.sum("documents").alias("documents"))
+    return written(counted.groupBy("length").agg(F.sum("documents").alias("documents")), "length-histogram")
 
 
 def context_limits(histogram: DataFrame) -> DataFrame:

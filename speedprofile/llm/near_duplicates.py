@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speedprofile.llm.shingles import mixed, shingle_counts
-from speedprofile.llm.storage import open_read, prepare, put_file, written
+from speedprofile.llm.storage import BROADCAST_IDS, open_read, prepare, put_file, written
 from speedprofile.operators.joins import checked_broadcast
 from speedprofile.session import fresh_location
 
@@ -34,7 +34,6 @@ SIMILARITY = 0.8
 BANDS = 24
 ROWS = 4  # at similarity 0.8, a pair shares no band once in 300,000 times
 _REGISTERS = BANDS * ROWS
-_BROADCAST_IDS = 2_000_000
 _SMALL_BUCKET = 64  # up to this size, the pairs of a bucket are rows of their own
 _BLOCK_DOCUMENTS = 512
 _BLOCK_SHINGLES = 1 << 19
@@ -110,7 +109,7 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.select("doc_id", "text").join(checked_broadcast(ids, _BROADCAST_IDS), "doc_id", "left_semi")
+    texts = docs.select("doc_id", "text").join(checked_broadcast(ids, BROADCAST_IDS), "doc_id", "left_semi")
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
     )
@@ -229,7 +228,7 @@ def _links_of_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
         put_file(f"{folder}/{rows['block'].iloc[0]}.npz", _Block.build(rows["group"].to_numpy(), rows["text"].tolist()).dump())
         return rows[["block"]].head(1)
 
-    texts = docs.select("doc_id", "text").join(checked_broadcast(placed.withColumnRenamed("node", "doc_id"), _BROADCAST_IDS), "doc_id")
+    texts = docs.select("doc_id", "text").join(checked_broadcast(placed.withColumnRenamed("node", "doc_id"), BROADCAST_IDS), "doc_id")
     written(texts.groupBy("block").applyInPandas(store, "block long"), "blocks")
     met = members.join(placed.select("node", "block"), "node").select("key", "block").distinct()
     pairs = met.withColumnRenamed("block", "x").join(met.withColumnRenamed("block", "y"), "key").filter("x <= y").select("x", "y").distinct()
@@ -302,5 +301,5 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without those that have a near duplicate with a smaller doc_id in their group."""
-    others = near_duplicate_groups(docs).filter("doc_id > group_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    others = written(near_duplicate_groups(docs).filter("doc_id > group_id").select("doc_id"), "further-copies")
+    return docs.join(checked_broadcast(others, BROADCAST_IDS), "doc_id", "left_anti").select(docs.columns)

@@ -14,13 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from speedprofile.session import fresh_location, scratch_root
 
+BATCH_BYTES = 8 << 20
+BROADCAST_IDS = 2_000_000  # document ids sent to every executor at most
+# Workers live on from stage to stage; with these, large buffers go back to the system once they are freed.
+_RETURN_MEMORY = {"ARROW_DEFAULT_MEMORY_POOL": "system", "MALLOC_MMAP_THRESHOLD_": str(1 << 22)}
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
 
 
 def prepare(spark: SparkSession) -> None:
-    """Let Python workers import this package from where this process did, and name the shared folder."""
+    """Let Python workers import this package from where this process did, and name the shared folder.
+
+    Unless the session sets another size, workers get rows in batches of BATCH_BYTES, as texts are long.
+    """
     scratch_root(spark)
+    if _BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     environment = spark.sparkContext.environment
+    for name, value in _RETURN_MEMORY.items():
+        environment.setdefault(name, value)
     paths = environment.get("PYTHONPATH", "").split(":")
     if PACKAGE_ROOT not in paths:
         environment["PYTHONPATH"] = ":".join(p for p in [PACKAGE_ROOT, *paths] if p)

@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speedprofile.llm.storage import prepare
+from speedprofile.llm.storage import BROADCAST_IDS, prepare, written
+from speedprofile.operators.joins import checked_broadcast
 
 # Labelled documents that a model learns from at most, chosen by a hash of doc_id.
 TRAINING_DOCUMENTS = 20_000
@@ -243,5 +244,5 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents that the model doesn't call toxic, unchanged."""
-    toxic = score(docs, model).filter("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    toxic = written(score(docs, model).filter("predicted = 1").select("doc_id").distinct(), "toxic-documents")
+    return docs.join(checked_broadcast(toxic, BROADCAST_IDS), "doc_id", "left_anti").select(docs.columns)
