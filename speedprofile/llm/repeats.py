@@ -33,7 +33,7 @@ from speedprofile.session import fresh_location
 LENGTH = 100
 _TRIGGER = 32  # bytes that the rolling hash covers
 _PLACES = LENGTH - _TRIGGER + 1
-_BLOCK = 8 << 20
+_BLOCK = 4 << 20
 _SLICE = 1 << 19
 _PART = "block string, bucket int, kind string, data binary"
 # Kinds of rows: a block's presence, phrases to match, strings to match, phrases or strings to remove.

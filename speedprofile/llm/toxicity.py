@@ -32,7 +32,7 @@ _SURPRISE = 6.0  # standard deviations by which a toxic word prefers toxic docum
 _WORST = 3  # words that a document is judged by
 _SPAN = 6
 _DECAY = 0.6
-_MAX_CACHED = 500_000
+_MAX_CACHED = 250_000
 _GROUP_CHARS = 2_000_000
 _AT_ONCE = 20_000  # words
 
