@@ -23,8 +23,10 @@ from speedprofile.operators import publish as pu
 from speedprofile.operators import quality as qu
 from speedprofile.operators import review as rv
 from speedprofile.operators import smooth as sm
+from speedprofile.operators import sparse as sp
 from speedprofile.operators import target as ta
 from speedprofile.operators import tuning as tu
+from speedprofile.operators import zones as zo
 from speedprofile.operators.joins import materialize
 from speedprofile.plans import backtest as ba
 from speedprofile.plans import jobs
@@ -293,6 +295,17 @@ def build_weekly_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return cl.weekly_profiles(_clean(_inputs(spark, folder)))
 
 
+def estimate_sparse_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Full weekly profiles for all observed segments, learned from their readings and other segments' weeks."""
+    return sp.sparse_profiles(_clean(_inputs(spark, folder)))
+
+
+def match_time_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each segment's readings fit the zones its lookups give, and the fixed offset that fits best."""
+    i = _inputs(spark, folder)
+    return zo.match_time_zones(i.observations, i.baseline, i.segments, i.process_groups)
+
+
 def compare_profiles_to_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Stored profiles against the readings of their segments, and which of them are out of date."""
     i = _inputs(spark, folder)

@@ -310,6 +310,43 @@ all_locales AS (
 )""",
     _located("all_locales e ON e.segment_id = o.segment_id"),
 ) + _STATS_OUT
+# Every reading placed in the week by each clock: the zones of its segment and all fixed offsets.
+ZONE_MATCHES = """
+WITH r AS (
+  SELECT DISTINCT tilegroup, segment_id, utc_minute, speed_kph * 0.621371 AS mph FROM observations
+  WHERE utc_minute IS NOT NULL AND speed_kph > 0
+),
+p AS (SELECT tilegroup, segment_id, bin, min(speed_mph) AS speed_mph FROM baseline GROUP BY ALL),
+week AS (SELECT * FROM p WHERE bin BETWEEN 0 AND 671 AND speed_mph IS NOT NULL),
+zones AS (
+  SELECT DISTINCT s.segment_id, g.time_zone FROM segments s JOIN process_groups g USING (process_group_id)
+  WHERE g.time_zone IS NOT NULL
+),
+local AS (SELECT r.*, time_zone, timezone(time_zone, to_timestamp(utc_minute * 60)) AS ts FROM r LEFT JOIN zones USING (segment_id)),
+by_zone AS (
+  SELECT l.tilegroup, l.segment_id, time_zone, count(*) AS readings, sqrt(avg((mph - speed_mph) ** 2)) AS zone_misfit
+  FROM local l LEFT JOIN week w ON w.tilegroup = l.tilegroup AND w.segment_id = l.segment_id
+    AND w.bin = (isodow(ts) % 7) * 96 + hour(ts) * 4 + minute(ts) // 15
+  GROUP BY ALL
+),
+by_offset AS (
+  SELECT r.tilegroup, r.segment_id, o, sqrt(avg((mph - speed_mph) ** 2)) AS misfit
+  FROM r CROSS JOIN range(-720, 841, 15) f(o)
+  JOIN week w ON w.tilegroup = r.tilegroup AND w.segment_id = r.segment_id
+    AND w.bin = (utc_minute + 4 * 1440 + o) % 10080 // 15
+  GROUP BY ALL
+),
+least AS (SELECT tilegroup, segment_id, min(misfit) AS misfit FROM by_offset GROUP BY ALL),
+best AS (
+  SELECT b.tilegroup, b.segment_id, min(o) AS o, arg_min(b.misfit, o) AS misfit
+  FROM by_offset b JOIN least l ON l.tilegroup = b.tilegroup AND l.segment_id = b.segment_id AND b.misfit <= l.misfit * (1 + 1e-9)
+  WHERE (b.tilegroup, b.segment_id) IN (
+    SELECT (tilegroup, segment_id) FROM week GROUP BY tilegroup, segment_id HAVING count(DISTINCT speed_mph) > 1)
+  GROUP BY ALL
+)
+SELECT z.tilegroup, z.segment_id, time_zone, readings, zone_misfit, CAST(o AS INTEGER) AS best_offset_minutes, misfit AS best_misfit
+FROM by_zone z LEFT JOIN best b ON b.tilegroup = z.tilegroup AND b.segment_id = z.segment_id
+WHERE (z.tilegroup, z.segment_id) IN (SELECT (tilegroup, segment_id) FROM p)"""
 # Clean readings of every segment: positive, complete, counted once, located, not on holidays, trimmed.
 CLEAN = """
 c_located AS (
@@ -686,6 +723,7 @@ def by_query() -> dict[str, str]:
         "observation_quality_by_segment": OBSERVATION_QUALITY,
         "validate_observations": OBSERVATION_QUARANTINE,
         "stream_quarantine_observations": OBSERVATION_QUARANTINE,
+        "match_time_zones": ZONE_MATCHES,
         "build_weekly_profiles": WEEKLY_PROFILES,
         "compare_profiles_to_readings": PROFILES_AGAINST_READINGS,
         "adaptive_harmonic_mean": SMOOTHED_BINS,
