@@ -170,7 +170,9 @@ def read_archives(manifest: DataFrame) -> DataFrame:
                     run = sorted((_capture(archive, *member) for member in _members(file)), key=lambda c: c[:3])
                 yield pd.DataFrame(run, columns=names).astype({"refers_to": "Int64"})
 
-    return manifest.select("archive").repartition("archive").mapInPandas(read, INDEX)
+    partitions = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = manifest.select("archive").repartition(partitions, "archive")  # few bytes, much work
+    return spread.mapInPandas(read, INDEX)
 
 
 def merge_sorted(runs: Iterable[Iterable]) -> Iterator:
@@ -223,4 +225,5 @@ def merge_runs(runs: DataFrame) -> DataFrame:
 
 def capture_index(pages: DataFrame, folder: str | None = None) -> DataFrame:
     """Archive pages and return the merged index that reading the archives gives."""
-    return merge_runs(read_archives(write_archives(pages, folder)))
+    runs = written(read_archives(write_archives(pages, folder)), "capture-runs")  # ranges are sampled from them first
+    return merge_runs(runs)
