@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speedprofile.llm.shingles import mixed
-from speedprofile.llm.storage import open_read, prepare, put_file, written
+from speedprofile.llm.storage import BROADCAST_IDS, open_read, prepare, put_file, written
+from speedprofile.operators.joins import checked_broadcast
 from speedprofile.session import fresh_location
 
 LENGTH = 100
@@ -299,8 +300,24 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     return phrases.union(strings).groupBy("block").applyInPandas(lambda rows: _clean(rows, with_text), schema)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """docs with a number of their own for each row in `_row`: doc_id, or a larger number where that is null or repeated."""
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("rows"))
+    shared = written(ids.filter("rows > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("_shared")), "shared-ids")
+    if shared.isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    after = (docs.agg(F.max("doc_id")).first()[0] or 0) + 1
+    marked = docs.join(checked_broadcast(shared.withColumn("_again", F.lit(True)), BROADCAST_IDS), F.col("doc_id").eqNullSafe(F.col("_shared")), "left")
+    row = F.when(F.col("_again"), F.monotonically_increasing_id() + after).otherwise(F.col("doc_id"))
+    return written(marked.withColumn("_row", row).drop("_shared", "_again"), "keyed-documents")
+
+
 def drop_repeats(docs: DataFrame) -> DataFrame:
-    """The documents without passages that occurred earlier; those that lose all their text go."""
-    rest = remove_repeats(docs, with_text=True).filter("n_removed = 0 or text <> ''").select("doc_id", "text")
-    others = docs.drop("text").filter(F.col("doc_id").isNotNull())
-    return others.join(rest, "doc_id").select(docs.columns)
+    """The documents without passages that occurred earlier; those that lose all their text go.
+
+    Rows without doc_id, and rows that share one, are documents of their own that come after all others.
+    """
+    keyed = _keyed(docs)
+    texts = keyed.select(F.col("_row").alias("doc_id"), "text")
+    rest = remove_repeats(texts, with_text=True).filter("n_removed = 0 or text <> ''").select(F.col("doc_id").alias("_row"), "text")
+    return keyed.drop("text").join(rest, "_row").select(docs.columns)

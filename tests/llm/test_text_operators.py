@@ -160,6 +160,14 @@ def test_repeats_equal_brute_force(spark, parts):
     assert repeats.drop_repeats(docs).columns == docs.columns
 
 
+def test_rows_without_an_id_of_their_own_keep_their_text(spark):
+    # Made-up documents: two rows share an id and a text, two share an id alone, two have no id.
+    rows = [(1, prose(40, 1)), (1, prose(40, 1)), (2, prose(40, 2)), (2, prose(40, 3)), (None, prose(40, 4)), (None, prose(40, 2)), (3, prose(40, 3)), (4, None)]
+    kept = repeats.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(r.text or "" for r in kept) == sorted(["", *(prose(40, i) for i in (1, 2, 3, 4))])
+    assert {r.doc_id for r in kept if r.text in ("", prose(40, 3), prose(40, 1))} == {1, 3, 4}
+
+
 def test_nearest_equal_brute_force_with_ties(spark):
     draw = np.random.default_rng(1)
     vectors = draw.standard_normal((300, 32)).round(3)
