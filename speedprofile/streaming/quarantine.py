@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from speedprofile import schemas
 from speedprofile.config import DEFAULT, Params
-from speedprofile.operators.joins import checked_broadcast, materialize
+from speedprofile.operators.joins import join_per_segment, materialize
 from speedprofile.operators.quality import _quarantine
 from speedprofile.sources.lookups import read_segments
 from speedprofile.streaming import ledger
@@ -38,13 +38,13 @@ def start_quarantine_stream(readings: DataFrame, segments: DataFrame, location:
         groups = batch.groupBy(*COLS).agg(F.count(F.lit(1)).alias("_n"))
         # Readings already seen, read only for the tile groups of this batch (a short list, one
         # entry per tile of the map): the ledger is partitioned by tile group.
-        tiles = [r.tilegroup for r in groups.select("tilegroup").distinct().collect()]
+        tiles = [r.tilegroup for r in batch.select("tilegroup").distinct().collect()]
         seen = ledger.read(
             spark, location, SEEN, schemas.OBSERVATIONS, before_batch=batch_id, tiles=tiles
         ).withColumn("_seen", F.lit(True))
-        g = groups.join(seen, COLS, "left").join(
-            checked_broadcast(known, params.broadcast_max_rows), "segment_id", "left"
-        )
+        compared = groups.join(seen, COLS, "left")
+        # Kept for the three outputs; what a lost executor held is computed again from the batch.
+        g = join_per_segment(compared, known, ["segment_id"], params.broadcast_max_rows, params.salt_buckets, "left").persist()
         null_minute = F.col("utc_minute").isNull()
         null_speed = ~null_minute & F.col("speed_kph").isNull()
         negative = ~null_minute & ~null_speed & (F.col("speed_kph") < 0)
@@ -66,6 +66,7 @@ def start_quarantine_stream(readings: DataFrame, segments: DataFrame, location:
         ledger.append(g.where(fresh & F.col("_known").isNotNull()).select(*COLS), f"{location}/{PASSED}", batch_id, attempt)
         ledger.append(g.where(fresh).select(*COLS), f"{location}/{SEEN}", batch_id, attempt, by=("tilegroup",))
         ledger.commit(spark, location, batch_id, attempt)
+        g.unpersist()
 
     return (
         readings.writeStream.foreachBatch(ingest)
