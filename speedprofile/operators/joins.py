@@ -11,10 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from speedprofile.config import KEY
+
 _SALT = "_salt"
+PIECE = "_piece"
+PIECE_ROWS = 1_000_000  # readings of one segment that stay in one task
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
@@ -73,3 +77,34 @@ def salted_join(
     replicated = per_segment.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return salted.join(replicated, on + [_SALT], how).drop(_SALT)
 
+
+
+def segment_pieces(readings: DataFrame, piece_rows: int = PIECE_ROWS) -> tuple[DataFrame, int]:
+    """The segments whose readings are too many for one task, with the number of pieces each is dealt out in,
+    and the number of tasks for all readings."""
+    sizes = materialize(readings.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")))
+    total = sizes.agg(F.sum("n")).first()[0] or 0
+    large = sizes.where(F.col("n") > piece_rows).select(*KEY, F.ceil(F.col("n") / piece_rows).alias("_pieces"))
+    return large, max(readings.sparkSession.sparkContext.defaultParallelism, -(-total // piece_rows))
+
+
+def near_each_other(readings: DataFrame, place: Column, pieces: tuple[DataFrame, int] | None = None) -> DataFrame:
+    """Readings shuffled once so that a segment's are in one task, with the column PIECE.
+
+    Whatever is then counted or summed per segment shrinks before the next shuffle, however many tasks
+    there are. The few segments in `pieces` (segment_pieces of the readings, if known) are dealt out by
+    `place`, a whole number. Grouping by KEY, PIECE and other columns needs no further shuffle.
+    """
+    large, tasks = pieces or segment_pieces(readings)
+    piece = F.coalesce(F.pmod(place, F.col("_pieces")), F.lit(0)).cast("int")
+    return (
+        readings.join(F.broadcast(large), list(KEY), "left").withColumn(PIECE, piece).drop("_pieces")
+        .repartition(tasks, *KEY, PIECE)
+    )
+
+
+def beside_each_piece(per_segment: DataFrame, pieces: tuple[DataFrame, int]) -> DataFrame:
+    """per_segment with the column PIECE, repeated for each piece of a segment, to join near_each_other's readings."""
+    last = F.coalesce(F.col("_pieces"), F.lit(1)).cast("int") - 1
+    rows = per_segment.join(F.broadcast(pieces[0]), list(KEY), "left")
+    return rows.withColumn(PIECE, F.explode(F.sequence(F.lit(0), last))).drop("_pieces")

@@ -1,11 +1,11 @@
 """From raw readings to bin statistics: locale, local time, holidays, trim, harmonic sums.
 
 The readings table is by far the largest input, and one segment may own a large share of it.
-The summary therefore never groups or windows raw readings by segment alone. Readings are first
-reduced, with map-side combining, to counts per (segment, country, bin, usability, speed). The
-segment's exact 85th percentile is found in those counts band by band of speed, and joined back to
-them over several keys per segment, so no task gathers all rows of a segment, however finely speeds
-are measured.
+The summary therefore shuffles readings once, to where the others of their segment are (a large
+segment in several places), and reduces them there to counts per (segment, country, bin, usability,
+speed). The segment's exact 85th percentile is found in those counts band by band of speed, and
+broadcast back to them. What later shuffles move depends on segments and bins, not on readings, and
+no task gathers all rows of a large segment.
 """
 
 from __future__ import annotations
@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from speedprofile.config import DEFAULT, KEY, Params
 from speedprofile.functions import weektime
 from speedprofile.functions.speed import kph_to_mph, ratio, reciprocal
-from speedprofile.operators.joins import checked_broadcast, join_per_segment, materialize, salted_join
+from speedprofile.operators.joins import (
+    PIECE,
+    checked_broadcast,
+    join_per_segment,
+    materialize,
+    near_each_other,
+    salted_join,
+)
 from speedprofile.operators.locale import _MAX_HOLIDAYS, holiday_days
 from speedprofile.session import stored
 
@@ -46,16 +53,19 @@ def attach_locale(
     ).select(*KEY, "speed_kph", "utc_minute", *LOCALE_COLUMNS, *keep)
 
 
-def attach_segment_locale(obs: DataFrame, locales: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """As attach_locale, but for lookups keyed by segment_id alone (every segment of a table)."""
+def attach_segment_locale(
+    obs: DataFrame, locales: DataFrame, params: Params = DEFAULT, keep: Sequence[str] = ()
+) -> DataFrame:
+    """As attach_locale, but for lookups keyed by segment_id alone (every segment of a table), and with the
+    readings' own columns in `keep`."""
     per_segment = locales.select("segment_id", *LOCALE_COLUMNS)
     return join_per_segment(
-        obs.select(*KEY, "speed_kph", "utc_minute"),
+        obs.select(*KEY, "speed_kph", "utc_minute", *keep),
         per_segment,
         ["segment_id"],
         params.broadcast_max_rows,
         params.salt_buckets,
-    ).select(*KEY, "speed_kph", "utc_minute", *LOCALE_COLUMNS)
+    ).select(*KEY, "speed_kph", "utc_minute", *LOCALE_COLUMNS, *keep)
 
 
 MAX_ZONE_BRANCHES = 200  # zone names given their own constant branch when localizing
@@ -137,7 +147,7 @@ def speed_counts(
     """Reduce located readings to counts per (segment, country, bin, usable, speed) and the columns in `keep`.
 
     usable is false for holiday readings and readings without local time; such rows still count
-    towards the segment's percentile. Map-side combining keeps a hot segment out of a single task.
+    towards the segment's percentile. The counts of a segment lie together, those of a large one by bin.
     """
     localized = localize(readings, zones)
     if holidays is not None:
@@ -146,35 +156,33 @@ def speed_counts(
         localized = localized.withColumn("is_holiday", F.lit(False))
     wd = weektime.iso_weekday(F.col("local_ts"))
     bin_ = weektime.week_bin(wd, weektime.slot_of(F.col("local_ts")))
+    placed = localized.select(
+        *KEY,
+        "country_code",
+        *keep,
+        bin_.alias("bin"),
+        (F.col("local_ts").isNotNull() & ~F.col("is_holiday")).alias("usable"),
+        "speed_kph",
+    )
     return (
-        localized.select(
-            *KEY,
-            "country_code",
-            *keep,
-            bin_.alias("bin"),
-            (F.col("local_ts").isNotNull() & ~F.col("is_holiday")).alias("usable"),
-            "speed_kph",
-        )
-        .groupBy(*KEY, "country_code", *keep, "bin", "usable", "speed_kph")
+        near_each_other(placed, F.col("bin"))
+        .groupBy(*KEY, PIECE, "country_code", *keep, "bin", "usable", "speed_kph")
         .agg(F.count(F.lit(1)).alias("n"))
+        .drop(PIECE)
         .withColumn("speed_mph", kph_to_mph(F.col("speed_kph")))
     )
 
 
-def segment_percentile(counts: DataFrame, q: float) -> DataFrame:
+def segment_percentile(counts: DataFrame, q: float, params: Params = DEFAULT) -> DataFrame:
     """(tilegroup, segment_id, p85_mph): the exact percentile of speed_mph, each speed weighted by n.
 
     Speeds are first counted per band of 1 mph. Only the bands that hold the two readings around the
-    percentile are then looked at speed by speed.
+    percentile are then looked at speed by speed, so `counts` is read twice but hardly shuffled.
     """
-    speeds = (
-        counts.where(F.col("speed_mph").isNotNull())
-        .groupBy(*KEY, F.floor("speed_mph").alias("band"), "speed_mph")
-        .agg(F.sum("n").alias("n"))
-    )
+    speeds = counts.where(F.col("speed_mph").isNotNull()).select(*KEY, F.floor("speed_mph").alias("band"), "speed_mph", "n")
     in_order = Window.partitionBy(*KEY).orderBy("band")
     place = (F.sum("n").over(Window.partitionBy(*KEY)) - 1) * F.lit(q)
-    bands = (
+    bands = materialize(
         speeds.groupBy(*KEY, "band")
         .agg(F.sum("n").alias("n"))
         .select(*KEY, "band", "n", F.sum("n").over(in_order).alias("upto"), place.alias("place"))
@@ -182,7 +190,12 @@ def segment_percentile(counts: DataFrame, q: float) -> DataFrame:
         .select(*KEY, "band", (F.col("upto") - F.col("n")).alias("before"), "place")
     )
     rising = Window.partitionBy(*KEY, "band").orderBy("speed_mph")
-    near = speeds.join(bands, [*KEY, "band"]).withColumn("upto", F.col("before") + F.sum("n").over(rising))
+    near = (
+        join_per_segment(speeds, bands, [*KEY, "band"], params.broadcast_max_rows, params.salt_buckets)
+        .groupBy(*KEY, "band", "before", "place", "speed_mph")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("upto", F.col("before") + F.sum("n").over(rising))
+    )
     below = F.min(F.when(F.col("upto") > F.floor("place"), F.col("speed_mph")))
     above = F.min(F.when(F.col("upto") > F.ceil("place"), F.col("speed_mph")))
     share = F.first("place") - F.floor(F.first("place"))
@@ -191,8 +204,8 @@ def segment_percentile(counts: DataFrame, q: float) -> DataFrame:
 
 def usable_counts(counts: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """The speed_counts rows that enter bin statistics: usable and within trim_ratio times the percentile."""
-    limits = segment_percentile(counts, params.quantile)
-    return salted_join(counts, limits, KEY, params.salt_buckets).where(
+    limits = materialize(segment_percentile(counts, params.quantile, params))
+    return join_per_segment(counts, limits, KEY, params.broadcast_max_rows, params.salt_buckets).where(
         F.col("usable") & (ratio(F.col("speed_mph"), F.col("p85_mph")) <= F.lit(params.trim_ratio))
     )
 
