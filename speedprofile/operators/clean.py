@@ -3,7 +3,8 @@
 A clean reading is positive, complete and counted once; its segment has a locale; and it passed the
 holidays and the trim. Unlike the bin statistics, clean readings keep their own time, so they also
 show when something happened. They are stored once located, because the percentile needs them all
-before the trim can start.
+before the trim can start, with the readings of a segment together; the rest is cheap to do again for
+each use.
 """
 
 from __future__ import annotations
@@ -14,51 +15,77 @@ from pyspark.sql import functions as F
 from speedprofile.config import BINS_PER_WEEK, DEFAULT, KEY, Params
 from speedprofile.functions import weektime
 from speedprofile.functions.speed import kph_to_mph, ratio, reciprocal
-from speedprofile.operators.joins import join_per_segment, materialize
+from speedprofile.operators.joins import (
+    PIECE,
+    beside_each_piece,
+    join_per_segment,
+    materialize,
+    near_each_other,
+    segment_pieces,
+)
 from speedprofile.operators.locale import segment_locales
 from speedprofile.operators.observe import (
     attach_segment_locale,
     flag_holidays,
     localize,
-    reading_counts,
     segment_percentile,
     zone_names,
 )
 from speedprofile.session import stored
 
 
+def _bin() -> Column:
+    return weektime.week_bin(weektime.iso_weekday(F.col("local_ts")), weektime.slot_of(F.col("local_ts")))
+
+
 def clean_readings(
     obs: DataFrame, segments: DataFrame, process_groups: DataFrame, holidays: DataFrame | None,
-    params: Params = DEFAULT,
+    params: Params = DEFAULT, baseline: DataFrame | None = None,
 ) -> DataFrame:
     """(tilegroup, segment_id, utc_minute, speed_mph, local_ts, local_date, bin, holiday_region_id).
 
     Repeated readings count once and stopped probes not at all: one zero would ruin a harmonic mean.
     Repeated lookup rows multiply readings. The percentile for the trim covers all located readings,
-    those on holidays included. Without holidays (None) no reading is dropped for its date.
+    those on holidays included. Without holidays (None) no reading is dropped for its date. With a
+    baseline, baseline_mph is added: the stored speed of the reading's bin, null if there is none.
     """
     complete = F.col("utc_minute").isNotNull() & (F.col("speed_kph") > 0)
-    distinct = obs.where(complete).select(*KEY, "speed_kph", "utc_minute").distinct()
+    readings = obs.where(complete).select(*KEY, "speed_kph", "utc_minute")
+    quarter = F.pmod(F.floor(F.col("utc_minute") / 15), F.lit(BINS_PER_WEEK))
+    pieces = segment_pieces(readings)
+    distinct = near_each_other(readings, quarter, pieces).distinct()
+    keep = ()
+    if baseline is not None:
+        # Joined where the readings lie, a whole week at a time, so they needn't be shuffled again by bin.
+        distinct = distinct.join(beside_each_piece(stored_weeks(baseline), pieces), [*KEY, PIECE], "left")
+        keep = ("week_mph",)
     located = localize(
-        attach_segment_locale(distinct, segment_locales(segments, process_groups), params), zone_names(process_groups)
+        attach_segment_locale(distinct, segment_locales(segments, process_groups), params, keep), zone_names(process_groups)
     )
     if holidays is None:
         located = located.withColumn("is_holiday", F.lit(False))
     else:
         located = flag_holidays(located, holidays)
+    # The clock's shift takes a few values only, so it is stored in far less space than the local time.
+    utc = weektime.utc_minute_to_ntz(F.col("utc_minute"))
     located = stored(
-        located.select(*KEY, "utc_minute", "speed_kph", "local_ts", "local_date", "holiday_region_id", "is_holiday"),
+        located.select(
+            *KEY, "utc_minute", "speed_kph", (F.col("local_ts") - utc).alias("shift"), "holiday_region_id", "is_holiday",
+            *[F.get("week_mph", _bin()).alias("baseline_mph") for _ in keep],
+        ),
         "located-readings",
+    ).withColumn("speed_mph", kph_to_mph(F.col("speed_kph")))
+    p85 = materialize(segment_percentile(located.withColumn("n", F.lit(1)), params.quantile, params))
+    usable = (
+        located.where(F.col("shift").isNotNull() & ~F.col("is_holiday"))
+        .withColumn("local_ts", utc + F.col("shift")).withColumn("local_date", F.to_date("local_ts"))
     )
-    p85 = materialize(segment_percentile(reading_counts(located), params.quantile))
-    speed = kph_to_mph(F.col("speed_kph"))
-    usable = located.where(F.col("local_ts").isNotNull() & ~F.col("is_holiday")).withColumn("speed_mph", speed)
     kept = join_per_segment(usable, p85, KEY, params.broadcast_max_rows, params.salt_buckets).where(
         ratio(F.col("speed_mph"), F.col("p85_mph")) <= F.lit(params.trim_ratio)
     )
-    bin_ = weektime.week_bin(weektime.iso_weekday(F.col("local_ts")), weektime.slot_of(F.col("local_ts")))
     return kept.select(
-        *KEY, "utc_minute", "speed_mph", "local_ts", "local_date", bin_.alias("bin"), "holiday_region_id"
+        *KEY, "utc_minute", "speed_mph", "local_ts", "local_date", _bin().alias("bin"), "holiday_region_id",
+        *["baseline_mph" for _ in keep],
     )
 
 
@@ -105,12 +132,11 @@ def weekly_profiles(clean: DataFrame, params: Params = DEFAULT) -> DataFrame:
     widest window is empty. points, stddev (sample) and week_count (local weeks from Sunday on)
     describe the bin's own readings.
     """
-    week = F.floor((F.unix_date("local_date") + 4) / 7)
     sums = clean.groupBy(*KEY, "bin").agg(
         F.count(F.lit(1)).alias("points"),
         F.sum(reciprocal(F.col("speed_mph"), params.pace_offset)).alias("pace"),
         F.stddev_samp("speed_mph").alias("stddev"),
-        F.countDistinct(week).alias("week_count"),
+        F.countDistinct(F.floor((F.unix_date("local_date") + 4) / 7)).alias("week_count"),
     )
     rising = Window.partitionBy(*KEY).orderBy("bin")
     running = _every_bin(sums).select(
@@ -150,26 +176,33 @@ def profile_speeds(baseline: DataFrame) -> DataFrame:
     return baseline.groupBy(*KEY, "bin").agg(F.min("speed_mph").alias("baseline_mph"))
 
 
+def stored_weeks(baseline: DataFrame) -> DataFrame:
+    """(tilegroup, segment_id, week_mph): the speeds of a stored profile by bin of the week, null where it has none."""
+    nothing = F.transform(
+        F.sequence(F.lit(0), F.lit(BINS_PER_WEEK - 1)),
+        lambda b: F.struct(b.alias("bin"), F.lit(None).cast("double").alias("speed_mph")),
+    )
+    near = baseline.select(*KEY, "bin", F.col("speed_mph").cast("double")).repartition(*KEY)
+    speeds = near.where(F.col("bin").between(0, BINS_PER_WEEK - 1)).groupBy(*KEY, "bin").agg(F.min("speed_mph").alias("speed_mph"))
+    found = F.collect_list(F.struct("bin", "speed_mph"))
+    whole = speeds.groupBy(*KEY).agg(F.inline(F.concat(found, nothing))).groupBy(*KEY, "bin").agg(F.min("speed_mph").alias("speed_mph"))
+    in_order = F.array_sort(F.collect_list(F.struct("bin", "speed_mph")))
+    return whole.groupBy(*KEY).agg(in_order.alias("w")).select(*KEY, F.col("w.speed_mph").alias("week_mph"))
+
+
 def compare_profiles(
-    baseline: DataFrame, clean: DataFrame, candidates: DataFrame, min_readings: int = 24, max_gap: float = 10.0,
-    params: Params = DEFAULT,
+    clean: DataFrame, candidates: DataFrame, min_readings: int = 24, max_gap: float = 10.0, params: Params = DEFAULT
 ) -> DataFrame:
     """(tilegroup, segment_id, readings, median_gap, outdated, candidate) of segments with both a profile and readings.
 
-    A gap is a clean reading's speed minus the stored one of its bin. A profile is outdated when at
-    least min_readings readings have an exact median gap beyond max_gap either way. candidate tells
-    whether the detectors, which see profiles alone, had found the segment.
+    clean: clean readings with their baseline_mph. A gap is a reading's speed minus the stored one of its
+    bin. A profile is outdated when at least min_readings readings have an exact median gap beyond max_gap
+    either way. candidate tells whether the detectors, which see profiles alone, had found the segment.
     """
-    counts = clean.groupBy(*KEY, "bin", "speed_mph").agg(F.count(F.lit(1)).alias("n"))
-    profile = profile_speeds(baseline).where(F.col("baseline_mph").isNotNull())
-    gaps = stored(
-        counts.join(profile, [*KEY, "bin"])
-        .groupBy(*KEY, (F.col("speed_mph") - F.col("baseline_mph")).alias("speed_mph"))
-        .agg(F.sum("n").alias("n")),
-        "profile-gaps",
-    )
+    gap = F.col("speed_mph") - F.col("baseline_mph")
+    gaps = clean.where(gap.isNotNull()).select(*KEY, gap.alias("speed_mph"), F.lit(1).alias("n"))
     found = candidates.select(*KEY).withColumn("candidate", F.lit(True))
-    median = segment_percentile(gaps, 0.5).withColumnRenamed("p85_mph", "median_gap")
+    median = segment_percentile(gaps, 0.5, params).withColumnRenamed("p85_mph", "median_gap")
     return (
         gaps.groupBy(*KEY).agg(F.sum("n").alias("readings"))
         .join(median, list(KEY))

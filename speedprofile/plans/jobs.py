@@ -20,7 +20,6 @@ from speedprofile.operators.correct import correct_profiles
 from speedprofile.operators.publish import complete_profiles, full_weeks, overlay_corrections, to_delivery_schema
 from speedprofile.plans.inputs import Inputs
 from speedprofile.plans.pipeline import detect_and_correct, step_one
-from speedprofile.session import stored
 from speedprofile.sources import tiles as tiled
 
 BIN_STATS, TARGET = "bin_stats", "target"
@@ -224,11 +223,10 @@ def full_week_profiles(inputs: Inputs, params: Params = DEFAULT) -> DataFrame:
     """672 bins for every profiled segment: corrected where anomalous, rebuilt from readings where missing or wrong."""
     one = step_one(inputs, params, keep_target=True)
     completed = complete_profiles(one.target, correct_profiles(one.bin_stats, one.target, params))
-    clean = stored(
-        clean_readings(inputs.observations, inputs.segments, inputs.process_groups, inputs.holidays, params),
-        "clean-readings",
+    clean = clean_readings(
+        inputs.observations, inputs.segments, inputs.process_groups, inputs.holidays, params, inputs.baseline
     )
-    compared = compare_profiles(inputs.baseline, clean, one.candidates, params=params)
+    compared = compare_profiles(clean, one.candidates, params=params)
     return full_weeks(inputs.baseline, completed, compared, weekly_profiles(clean, params))
 
 

@@ -33,7 +33,7 @@ from speedprofile.plans import jobs
 from speedprofile.plans.inputs import Inputs
 from speedprofile.plans.pipeline import detect_and_correct as run_detect_and_correct
 from speedprofile.plans.pipeline import step_one
-from speedprofile.session import fresh_location, stored
+from speedprofile.session import fresh_location
 from speedprofile.sources import facts, lookups
 
 
@@ -286,8 +286,8 @@ def trim_with_class_ratios(spark: SparkSession, folder: str) -> DataFrame:
     return tu.summarize_with_class_ratios(i.observations, candidates, i.segments, i.process_groups, i.holidays, ratios)
 
 
-def _clean(i: Inputs) -> DataFrame:
-    return cl.clean_readings(i.observations, i.segments, i.process_groups, i.holidays)
+def _clean(i: Inputs, baseline: DataFrame | None = None) -> DataFrame:
+    return cl.clean_readings(i.observations, i.segments, i.process_groups, i.holidays, baseline=baseline)
 
 
 def build_weekly_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,12 +309,12 @@ def match_time_zones(spark: SparkSession, folder: str) -> DataFrame:
 def compare_profiles_to_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Stored profiles against the readings of their segments, and which of them are out of date."""
     i = _inputs(spark, folder)
-    return cl.compare_profiles(i.baseline, _clean(i), de.candidates_from_baseline(i.baseline))
+    return cl.compare_profiles(_clean(i, i.baseline), de.candidates_from_baseline(i.baseline))
 
 
 def find_slowdowns(spark: SparkSession, folder: str) -> DataFrame:
     """When each road ran well below its usual speed for that time of the week."""
-    clean = stored(_clean(_inputs(spark, folder)), "clean-readings")
+    clean = _clean(_inputs(spark, folder))
     return ev.slowdowns(clean, cl.weekly_profiles(clean))
 
 

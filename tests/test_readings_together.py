@@ -40,6 +40,12 @@ def _files_per_segment(df):
     return {r.segment_id: r.n for r in rows.collect()}
 
 
+def test_clean_readings_of_a_segment_are_stored_together(spark, tables, many_tasks):
+    cleaned = clean.clean_readings(*tables, None)
+    assert _files_per_segment(cleaned) == {11: 1, 12: 1, 21: 1}
+    assert cleaned.count() == 3 * 28 * 72
+
+
 def test_speed_counts_of_a_segment_are_stored_together(spark, tables, many_tasks):
     readings, segments, groups = tables
     located = observe.attach_segment_locale(readings, clean.segment_locales(segments, groups))
@@ -53,3 +59,13 @@ def test_a_large_segment_is_spread_over_tasks_by_place(spark, tables):
     found = {r.segment_id: r.n for r in rows.groupBy("segment_id").agg(F.countDistinct(PIECE).alias("n")).collect()}
     assert found == {11: 3, 12: 1, 21: 1}
     assert rows.drop(PIECE).exceptAll(readings).count() == 0 and rows.count() == readings.count()
+
+
+def test_clean_readings_carry_the_stored_speed_of_their_bin(spark, tables):
+    week = spark.range(0, 600).select(
+        F.lit(1).alias("tilegroup"), F.lit(11).cast("bigint").alias("segment_id"), F.col("id").cast("int").alias("bin"),
+        (F.col("id") * 2).cast("int").alias("speed_mph"),
+    )
+    cleaned = clean.clean_readings(*tables, None, baseline=week.unionAll(week))
+    wrong = cleaned.where(~F.col("baseline_mph").eqNullSafe(F.when((F.col("segment_id") == 11) & (F.col("bin") < 600), F.col("bin") * 2.0)))
+    assert wrong.count() == 0 and cleaned.count() == 3 * 28 * 72
