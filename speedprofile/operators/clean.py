@@ -9,6 +9,8 @@ each use.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ from speedprofile.operators.observe import (
 )
 from speedprofile.session import stored
 
+MAX_ERAS = 16  # spans of 64 weeks counted by bits
+
 
 def _bin() -> Column:
     return weektime.week_bin(weektime.iso_weekday(F.col("local_ts")), weektime.slot_of(F.col("local_ts")))
@@ -124,6 +128,22 @@ def _smallest_radius(upto: Column, b: Column, params: Params) -> Column:
     return F.least(too_small, F.lit(params.max_radius))
 
 
+def _distinct_weeks(clean: DataFrame) -> Column:
+    """An aggregate that counts the local weeks (from Sunday on) among clean readings.
+
+    Weeks are bits of one number for each 64 weeks that occur, so readings can be combined before the
+    shuffle. Readings strewn over very many years are counted the general way.
+    """
+    week = F.floor((F.unix_date("local_date") + 4) / 7)
+    era = F.floor(week / 64)
+    eras = [r.era for r in clean.select(era.alias("era")).distinct().limit(MAX_ERAS + 1).collect()]
+    if len(eras) > MAX_ERAS:
+        return F.countDistinct(week)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(week, F.lit(64)).cast("int"))
+    found = [F.coalesce(F.bit_count(F.bit_or(F.when(era == e, bit))), F.lit(0)) for e in eras]
+    return reduce(Column.__add__, found, F.lit(0)).cast("bigint")
+
+
 def weekly_profiles(clean: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Complete profiles in the baseline's layout from clean readings: 672 rows for each segment that has any.
 
@@ -136,7 +156,7 @@ def weekly_profiles(clean: DataFrame, params: Params = DEFAULT) -> DataFrame:
         F.count(F.lit(1)).alias("points"),
         F.sum(reciprocal(F.col("speed_mph"), params.pace_offset)).alias("pace"),
         F.stddev_samp("speed_mph").alias("stddev"),
-        F.countDistinct(F.floor((F.unix_date("local_date") + 4) / 7)).alias("week_count"),
+        _distinct_weeks(clean).alias("week_count"),
     )
     rising = Window.partitionBy(*KEY).orderBy("bin")
     running = _every_bin(sums).select(

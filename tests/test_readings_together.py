@@ -69,3 +69,9 @@ def test_clean_readings_carry_the_stored_speed_of_their_bin(spark, tables):
     cleaned = clean.clean_readings(*tables, None, baseline=week.unionAll(week))
     wrong = cleaned.where(~F.col("baseline_mph").eqNullSafe(F.when((F.col("segment_id") == 11) & (F.col("bin") < 600), F.col("bin") * 2.0)))
     assert wrong.count() == 0 and cleaned.count() == 3 * 28 * 72
+
+
+def test_weeks_are_counted_without_a_shuffle_of_their_own(spark, tables):
+    profiles = clean.weekly_profiles(clean.clean_readings(*tables, None))
+    assert {r.week_count for r in profiles.where("points > 0").select("week_count").distinct().collect()} <= {3, 4, 5}
+    assert "count(distinct" not in profiles._jdf.queryExecution().optimizedPlan().toString()
