@@ -27,10 +27,15 @@ def slowdowns(
     a span below min_span are left out.
     """
     usual = weekly.where("speed_mph > 0").select(*KEY, "bin", F.col("speed_mph").alias("usual_mph"))
+    # A minute lies in one bin (in one for each zone of its segment), so its readings meet where the join
+    # puts them. Only minutes are then brought together by segment, for all that follows.
     minutes = (
-        clean.join(usual, [*KEY, "bin"])
+        clean.select(*KEY, "bin", "utc_minute", "speed_mph").join(usual, [*KEY, "bin"])
+        .groupBy(*KEY, "bin", "utc_minute")
+        .agg(F.sum(F.col("speed_mph") / F.col("usual_mph")).alias("ratio"), F.count(F.lit(1)).alias("n"))
+        .repartition(*KEY)
         .groupBy(*KEY, "utc_minute")
-        .agg(F.avg(F.col("speed_mph") / F.col("usual_mph")).alias("ratio"), F.count(F.lit(1)).alias("n"))
+        .agg((F.sum("ratio") / F.sum("n")).alias("ratio"), F.sum("n").alias("n"))
         .withColumn("slow", F.col("ratio") < slow_ratio)
     )
     in_time = Window.partitionBy(*KEY).orderBy("utc_minute")

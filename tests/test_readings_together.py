@@ -75,3 +75,17 @@ def test_weeks_are_counted_without_a_shuffle_of_their_own(spark, tables):
     profiles = clean.weekly_profiles(clean.clean_readings(*tables, None))
     assert {r.week_count for r in profiles.where("points > 0").select("week_count").distinct().collect()} <= {3, 4, 5}
     assert "count(distinct" not in profiles._jdf.queryExecution().optimizedPlan().toString()
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_days_and_minutes_are_brought_together_by_segment_once(spark, tables):
+    cleaned = stored(clean.clean_readings(*tables, None), "cleaned")
+    usual = stored(clean.weekly_profiles(cleaned), "usual")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _shuffles(events.slowdowns(cleaned, usual)) <= 3  # two for the join
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
