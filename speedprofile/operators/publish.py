@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speedprofile.config import BINS_PER_WEEK, KEY
-from speedprofile.operators.joins import row_count_at_most
+from speedprofile.config import BINS_PER_WEEK, DEFAULT, KEY
+from speedprofile.operators.joins import join_per_segment, materialize, row_count_at_most
 
 BIN_KEY = [*KEY, "bin"]
 
@@ -99,10 +99,9 @@ def full_weeks(baseline: DataFrame, completed: DataFrame, compared: DataFrame, w
     grid = baseline.select(*KEY).distinct().select(*KEY, week)
     corrected = completed.where((F.col("flag") > 0) & F.col("corrected_mph").isNotNull()).select(*BIN_KEY, "corrected_mph")
     built = weekly.select(*BIN_KEY, F.struct(*columns).alias("w"))
-    rows = (
-        grid.join(stored, BIN_KEY, "left").join(built, BIN_KEY, "left").join(corrected, BIN_KEY, "left")
-        .join(compared.select(*KEY, "outdated"), list(KEY), "left")
-    )
+    rows = grid.join(stored, BIN_KEY, "left").join(built, BIN_KEY, "left").join(corrected, BIN_KEY, "left")
+    outdated = materialize(compared.where("outdated").select(*KEY, "outdated"))
+    rows = join_per_segment(rows, outdated, KEY, DEFAULT.broadcast_max_rows, DEFAULT.salt_buckets, "left")
     from_readings = F.col("w.speed_mph").isNotNull()
     source = (
         F.when(F.col("outdated") & from_readings, "readings")
