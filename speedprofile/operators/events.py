@@ -61,13 +61,12 @@ def level_shifts(clean: DataFrame, max_shift: float = 10.0, min_days: int = 7, m
     without such a date are left out. shifted: the change exceeds max_shift either way.
     """
     hours = [weektime.day_type(weektime.iso_weekday_of_bin(F.col("bin"))).alias("day_type"), F.hour("local_ts").alias("hour")]
-    sums = stored(
-        clean.groupBy(*KEY, "local_date", *hours).agg(F.sum("speed_mph").alias("speed"), F.count(F.lit(1)).alias("n")),
-        "hourly-speeds",
-    )
-    usual = sums.groupBy(*KEY, "day_type", "hour").agg((F.sum("speed") / F.sum("n")).alias("usual"))
+    sums = clean.groupBy(*KEY, "local_date", *hours).agg(F.sum("speed_mph").alias("speed"), F.count(F.lit(1)).alias("n"))
+    same_hours = Window.partitionBy(*KEY, "day_type", "hour")
+    usual = F.sum("speed").over(same_hours) / F.sum("n").over(same_hours)
     days = (
-        sums.join(usual, [*KEY, "day_type", "hour"])
+        sums.repartition(*KEY)  # all that follows is per segment
+        .withColumn("usual", usual)
         .groupBy(*KEY, "local_date")
         .agg((F.sum(F.col("speed") - F.col("n") * F.col("usual")) / F.sum("n")).alias("value"), F.sum("n").alias("n"))
     )

@@ -83,6 +83,7 @@ def _shuffles(df):
 
 def test_days_and_minutes_are_brought_together_by_segment_once(spark, tables):
     cleaned = stored(clean.clean_readings(*tables, None), "cleaned")
+    assert _shuffles(events.level_shifts(cleaned)) <= 2
     usual = stored(clean.weekly_profiles(cleaned), "usual")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
