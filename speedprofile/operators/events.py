@@ -97,33 +97,33 @@ def audit_holidays(clean: DataFrame, holidays: DataFrame, min_readings: int = 24
     standard errors to spare, an unlisted date is more like a weekend, or a listed one like a working day.
     """
     days = holiday_days(holidays).select("holiday_region_id", F.col("holiday_day").alias("local_date"), F.lit(True).alias("listed"))
-    counts = (
+    date, place = ["holiday_region_id", "local_date"], ["holiday_region_id", *KEY, "hour"]
+    hours = (
         clean.where(F.col("holiday_region_id").isNotNull())
-        .groupBy("holiday_region_id", *KEY, "local_date", F.hour("local_ts").alias("hour"), "speed_mph")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .join(F.broadcast(days), ["holiday_region_id", "local_date"], "left")
+        .groupBy("holiday_region_id", *KEY, "local_date", F.hour("local_ts").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("n"), F.avg("speed_mph").alias("mph"), F.var_pop("speed_mph").alias("variance"))
+        .join(F.broadcast(days), date, "left")
         .withColumn("listed", F.coalesce("listed", F.lit(False)))
         .withColumn("weekend", weektime.iso_weekday(F.col("local_date")) > 5)
     )
-    counts = stored(counts, "readings-by-date")
-    date, place = ["holiday_region_id", "local_date"], ["holiday_region_id", *KEY, "hour"]
 
     def usual(on_weekends: bool):
-        chosen = F.col("weekend") == on_weekends
-        return F.sum(F.when(chosen, F.col("n") * F.col("speed_mph"))) / F.sum(F.when(chosen, F.col("n")))
+        chosen = ~F.col("listed") & (F.col("weekend") == on_weekends)
+        same_place = Window.partitionBy(*place)
+        return F.sum(F.when(chosen, F.col("n") * F.col("mph"))).over(same_place) / F.sum(F.when(chosen, F.col("n"))).over(same_place)
 
-    speeds = counts.where(~F.col("listed")).groupBy(*place).agg(usual(False).alias("w"), usual(True).alias("e"))
-    both = speeds.where(F.col("w").isNotNull() & F.col("e").isNotNull())
+    # An hour's readings are as far from any speed as their mean is, plus their variance.
     rows = stored(
-        counts.where(~F.col("weekend")).join(both, place).select(
-            *date, "listed", "n", (F.col("speed_mph") - F.col("w")).alias("x"), (F.col("e") - F.col("w")).alias("d")
-        ),
-        "compared-readings",
+        hours.withColumn("w", usual(False)).withColumn("e", usual(True))
+        .where(~F.col("weekend") & F.col("w").isNotNull() & F.col("e").isNotNull())
+        .select(*date, "listed", "n", "variance", (F.col("mph") - F.col("w")).alias("x"), (F.col("e") - F.col("w")).alias("d")),
+        "compared-hours",
     )
     n, x, d, likeness = F.col("n"), F.col("x"), F.col("d"), F.col("weekend_likeness")
     fitted = rows.groupBy(*date).agg(F.try_divide(F.sum(n * x * d), F.sum(n * d * d)).alias("weekend_likeness"))
-    found = rows.join(fitted, date).groupBy(*date, "listed", "weekend_likeness").agg(
-        F.sum("n").alias("readings"), F.sum(n * (x - likeness * d) ** 2).alias("left"), F.sum(n * d * d).alias("dd")
+    found = rows.join(F.broadcast(fitted), date).groupBy(*date, "listed", "weekend_likeness").agg(
+        F.sum("n").alias("readings"), F.sum(n * (F.col("variance") + (x - likeness * d) ** 2)).alias("left"),
+        F.sum(n * d * d).alias("dd"),
     )
     error = F.sqrt(F.try_divide(F.try_divide("left", F.col("readings") - 1), F.col("dd")))
     found = found.select(*date, "readings", "listed", "weekend_likeness", error.alias("std_error"))

@@ -90,3 +90,12 @@ def test_days_and_minutes_are_brought_together_by_segment_once(spark, tables):
         assert _shuffles(events.slowdowns(cleaned, usual)) <= 3  # two for the join
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_holiday_audit_keeps_hours_not_readings(spark, tables, monkeypatch):
+    kept = []
+    monkeypatch.setattr(events, "stored", lambda df, name: kept.append(stored(df, name)) or kept[-1])
+    holidays = spark.createDataFrame([], schemas.HOLIDAYS)
+    found = events.audit_holidays(clean.clean_readings(*tables, None), holidays).collect()
+    assert {r.local_date.isoweekday() for r in found} == {1, 2, 3, 4, 5} and dt.date(2024, 10, 10) in {r.local_date for r in found}
+    assert sum(df.count() for df in kept) <= 3 * 21 * 24  # at most an hour's row for each segment and working day
