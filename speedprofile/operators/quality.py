@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from speedprofile import schemas
 from speedprofile.config import BINS_PER_WEEK, DEFAULT, KEY, Params
-from speedprofile.operators.joins import join_per_segment
+from speedprofile.operators.joins import PIECE, join_per_segment, near_each_other
 
 CHUNK_ROWS = 100_000  # copies regenerated by one task at most
 
@@ -129,16 +129,23 @@ def profile_bin_coverage(baseline: DataFrame) -> DataFrame:
     """Per profiled segment: rows, week bins covered and missing, stray bins, repeats, null and zero
     speeds."""
     cols = schemas.BASELINE.fieldNames()
-    groups = baseline.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    in_week = (F.col("bin") >= 0) & (F.col("bin") < BINS_PER_WEEK)
-    agg = groups.groupBy(*KEY).agg(
-        F.sum("_n").cast("bigint").alias("rows"),
+    # Tasks get a bounded number of rows, and equal rows and bins are counted where they lie.
+    groups = near_each_other(baseline, F.col("bin")).groupBy(PIECE, *cols).agg(F.count(F.lit(1)).alias("_n"))
+    bins = groups.groupBy(*KEY, PIECE, "bin").agg(
+        F.sum("_n").alias("_n"),
         F.count(F.lit(1)).alias("_distinct_rows"),
-        F.countDistinct(F.when(in_week, F.col("bin"))).alias("week_bins"),
-        F.countDistinct(F.when(~in_week, F.col("bin"))).alias("extra_bins"),
-        F.sum(F.when(F.col("speed_mph").isNull(), F.col("_n")).otherwise(0)).cast("bigint").alias("null_speed_rows"),
+        F.sum(F.when(F.col("speed_mph").isNull(), F.col("_n")).otherwise(0)).alias("_null_speeds"),
         F.bool_and(F.when(F.col("speed_mph").isNotNull(), F.col("speed_mph") == 0)).alias("_all_zero"),
     )
+    in_week = (F.col("bin") >= 0) & (F.col("bin") < BINS_PER_WEEK)
+    agg = bins.groupBy(*KEY).agg(
+        F.sum("_n").cast("bigint").alias("rows"),
+        F.sum("_distinct_rows").alias("_distinct_rows"),
+        F.count(F.when(in_week, 1)).alias("week_bins"),
+        F.count(F.when(~in_week, 1)).alias("extra_bins"),
+        F.sum("_null_speeds").cast("bigint").alias("null_speed_rows"),
+        F.bool_and("_all_zero").alias("_all_zero"),
+    )
     return agg.select(
         *KEY,
         "rows",

@@ -99,3 +99,12 @@ def test_holiday_audit_keeps_hours_not_readings(spark, tables, monkeypatch):
     found = events.audit_holidays(clean.clean_readings(*tables, None), holidays).collect()
     assert {r.local_date.isoweekday() for r in found} == {1, 2, 3, 4, 5} and dt.date(2024, 10, 10) in {r.local_date for r in found}
     assert sum(df.count() for df in kept) <= 3 * 21 * 24  # at most an hour's row for each segment and working day
+
+
+def test_coverage_counts_bins_without_copying_rows(spark):
+    rows = [(1, 11, b, 0, 1, 0.0, 1) for b in (0, 1, 1, 671, 672, -1)]
+    b = spark.createDataFrame([], schemas.BASELINE)
+    b = spark.createDataFrame(rows, "tilegroup int, segment_id bigint, bin int, speed_mph int, points int, stddev double, week_count int").select(*b.columns)
+    found = quality.profile_bin_coverage(b)
+    assert [tuple(r) for r in found.collect()] == [(1, 11, 6, 3, 669, 2, 1, 0, True)]
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
