@@ -1,8 +1,8 @@
 """From raw readings to bin statistics: locale, local time, holidays, trim, harmonic sums.
 
 The readings table is by far the largest input, and one segment may own a large share of it.
-The summary therefore shuffles readings once, to where the others of their segment are (a large
-segment in several places), and reduces them there to counts per (segment, country, bin, usability,
+The summary therefore reads and shuffles readings once, to where the others of their bin are (a
+segment in a few places), and reduces them there to counts per (segment, country, bin, usability,
 speed). The segment's exact 85th percentile is found in those counts band by band of speed, and
 broadcast back to them. What later shuffles move depends on segments and bins, not on readings, and
 no task gathers all rows of a large segment.
@@ -23,12 +23,12 @@ from speedprofile.operators.joins import (
     checked_broadcast,
     join_per_segment,
     materialize,
-    near_each_other,
     salted_join,
 )
 from speedprofile.operators.locale import _MAX_HOLIDAYS, holiday_days
 from speedprofile.session import stored
 
+SEGMENT_PARTS = 8  # tasks that share a segment's readings, by bin
 LOCALE_COLUMNS = ("time_zone", "country_code", "holiday_region_id")
 
 
@@ -147,7 +147,7 @@ def speed_counts(
     """Reduce located readings to counts per (segment, country, bin, usable, speed) and the columns in `keep`.
 
     usable is false for holiday readings and readings without local time; such rows still count
-    towards the segment's percentile. The counts of a segment lie together, those of a large one by bin.
+    towards the segment's percentile. The counts of a bin lie together, and those of a segment in a few places.
     """
     localized = localize(readings, zones)
     if holidays is not None:
@@ -165,7 +165,7 @@ def speed_counts(
         "speed_kph",
     )
     return (
-        near_each_other(placed, F.col("bin"))
+        placed.withColumn(PIECE, F.pmod("bin", F.lit(SEGMENT_PARTS))).repartition(*KEY, PIECE)
         .groupBy(*KEY, PIECE, "country_code", *keep, "bin", "usable", "speed_kph")
         .agg(F.count(F.lit(1)).alias("n"))
         .drop(PIECE)
