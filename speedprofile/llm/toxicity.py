@@ -29,6 +29,7 @@ TOXIC_AT = 0.7
 LANDMARKS = 256
 _EXAMPLES = 3_000  # toxic words, and clean words of each kind
 _SURPRISE = 6.0  # standard deviations by which a toxic word prefers toxic documents
+_SHARED_BLAME = 0.7  # of the surprise of a text's most surprising word, from which another explains it too
 _WORST = 3  # words that a document is judged by
 _SPAN = 6
 _DECAY = 0.6
@@ -167,6 +168,27 @@ def _margins(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.mapInPandas(score, schema)
 
 
+def _culprits(toxic: DataFrame, surprise: dict[str, float]) -> list[str]:
+    """The words that best explain why each toxic document is toxic, most surprising first.
+
+    Other words of a toxic text that was copied prefer toxic documents as well, but only beside a word
+    that does so more.
+    """
+    known = toxic.sparkSession.sparkContext.broadcast(surprise)
+
+    def blame(batches):
+        for batch in batches:
+            worst: set[str] = set()
+            for text in batch["text"]:
+                suspects = words_of(text) & known.value.keys()
+                least = _SHARED_BLAME * max(map(known.value.get, suspects), default=0.0)
+                worst.update(word for word in suspects if known.value[word] >= least)
+            yield pd.DataFrame({"word": sorted(worst)}, dtype=object)
+
+    blamed = toxic.select("text").mapInPandas(blame, "word string").distinct().collect()
+    return sorted((r.word for r in blamed), key=lambda w: (-surprise[w], w))
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from labelled documents: labels has doc_id and toxic (0 or 1; other values are left out).
 
@@ -201,7 +223,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     ordinary = counts.filter(F.col("surprise") < 1)
     common = ordinary.orderBy(F.desc("n"), "word").limit(_EXAMPLES)
     others = ordinary.orderBy(F.xxhash64("word"), "word").limit(_EXAMPLES)
-    bad, *good = ([r.word for r in part.select("word").collect()] for part in (worst, common, others))
+    bad = _culprits(labelled.filter("toxic = 1"), {r.word: r.surprise for r in worst.collect()})
+    good = [[r.word for r in part.select("word").collect()] for part in (common, others)]
     clean = dict.fromkeys(good[0] + good[1])
     model = train(bad, list(clean))
 

@@ -259,3 +259,20 @@ def test_toxic_words_are_found_with_inserted_characters(spark):
     assert scores == [int(i % 4 == 0) for i in range(200, 240)] + [1, 0, 0, 0]
     nothing = toxicity.fit(docs, labels.limit(0))
     assert toxicity.drop_toxic(docs, nothing).count() == 240
+
+
+def test_copies_of_toxic_texts_do_not_hide_the_insults(spark):
+    # Invented words and insults; copied toxic texts share many words that clean texts never hold.
+    draw = random.Random(5)
+
+    def plain(n):
+        return ["".join(draw.choices(["on", "er", "ta", "li", "shu", "men", "ro", "ik"], k=4)) for _ in range(n)]
+
+    insults = ["grobzak", "vuxplod", "fyjwump"]
+    copied = [" ".join([*plain(60), *draw.sample(insults, 2)]) for _ in range(12)]
+    texts = [text for text in copied for _ in range(12)] + [" ".join(plain(60)) for _ in range(1000)]
+    labels = spark.createDataFrame([(i, int(i < 144)) for i in range(len(texts))], "doc_id long, toxic int")
+    model = toxicity.fit(documents(spark, texts), labels)
+    unseen = [" ".join([*plain(60), *draw.sample(insults, 2)]) for _ in range(20)] + [" ".join(plain(60)) for _ in range(20)]
+    scores = [r.predicted for r in toxicity.score(documents(spark, unseen), model).orderBy("doc_id").collect()]
+    assert scores == [1] * 20 + [0] * 20
