@@ -15,7 +15,7 @@ from speedprofile.config import BINS_PER_WEEK, DEFAULT, KEY, SLOTS_PER_DAY, Para
 from speedprofile.functions import weektime
 from speedprofile.functions.speed import kph_to_mph
 from speedprofile.operators.clean import profile_speeds
-from speedprofile.operators.joins import join_per_segment
+from speedprofile.operators.joins import PIECE, join_per_segment, near_each_other
 from speedprofile.operators.locale import segment_locales
 from speedprofile.operators.observe import zone_names
 
@@ -39,18 +39,20 @@ def quarter_hours(obs: DataFrame, segments: DataFrame, process_groups: DataFrame
     zones = segment_locales(segments, process_groups).where(F.col("time_zone").isNotNull())
     zones = zones.select("segment_id", "time_zone").distinct()
     usable = F.col("utc_minute").isNotNull() & (F.col("speed_kph") > 0)
-    readings = obs.where(usable).select(*KEY, "speed_kph", "utc_minute").distinct()
+    utc_bin = F.pmod(F.floor(F.col("utc_minute") / BIN_MINUTES) + EPOCH_DAY * SLOTS_PER_DAY, F.lit(BINS_PER_WEEK))
+    # A segment's readings lie together, so neither counting copies once nor summing up moves them again.
+    readings = near_each_other(obs.where(usable).select(*KEY, "speed_kph", "utc_minute"), utc_bin).distinct()
     placed = join_per_segment(readings, zones, ["segment_id"], params.broadcast_max_rows, params.salt_buckets, "left")
     local = weektime.local_wall_clock(F.col("utc_minute"), F.col("time_zone"), zone_names(process_groups))
-    utc_bin = F.pmod(F.floor(F.col("utc_minute") / BIN_MINUTES) + EPOCH_DAY * SLOTS_PER_DAY, F.lit(BINS_PER_WEEK))
     mph = kph_to_mph(F.col("speed_kph"))
     return (
         placed.withColumn("local_ts", local)
         .groupBy(
-            *KEY, "time_zone", utc_bin.cast("int").alias("utc_bin"),
+            *KEY, PIECE, "time_zone", utc_bin.cast("int").alias("utc_bin"),
             weektime.week_bin(weektime.iso_weekday(F.col("local_ts")), weektime.slot_of(F.col("local_ts"))).alias("bin"),
         )
         .agg(F.count(F.lit(1)).alias("n"), F.avg(mph).alias("mph"), (F.var_pop(mph) * F.count(F.lit(1))).alias("spread"))
+        .drop(PIECE)
     )
 
 

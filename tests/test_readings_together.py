@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from speedprofile import schemas
-from speedprofile.operators import clean, events, observe, quality
+from speedprofile.operators import clean, events, observe, quality, zones
 from speedprofile.operators.joins import PIECE, near_each_other, segment_pieces
 from speedprofile.session import stored
 
@@ -46,6 +46,12 @@ def test_clean_readings_of_a_segment_are_stored_together(spark, tables, many_tas
     assert cleaned.count() == 3 * 28 * 72
 
 
+def test_quarter_hours_are_summed_up_where_the_readings_of_a_segment_lie(spark, tables, many_tasks):
+    sums = stored(zones.quarter_hours(*tables), "quarter-hours")
+    assert _files_per_segment(sums) == {11: 1, 12: 1, 21: 1}
+    assert sums.agg(F.sum("n")).first()[0] == 3 * 28 * 72
+
+
 def test_speed_counts_of_a_bin_are_stored_together(spark, tables, many_tasks):
     readings, segments, groups = tables
     located = observe.attach_segment_locale(readings, clean.segment_locales(segments, groups))
