@@ -68,8 +68,12 @@ def match_time_zones(
     """
 
     offsets = np.asarray(OFFSETS)
+    columns = [field.split()[0] for field in MATCHES.split(", ")]
+    nothing = pd.DataFrame(columns=columns)
 
     def match(readings: pd.DataFrame, profile: pd.DataFrame) -> pd.DataFrame:
+        if readings.empty or profile.empty:
+            return nothing
         stored = profile[profile["bin"].between(0, BINS_PER_WEEK - 1) & profile["baseline_mph"].notna()]
         speeds = np.full(BINS_PER_WEEK + 1, np.nan)  # the last is for readings without a local bin
         speeds[stored["bin"].to_numpy(int)] = stored["baseline_mph"]
@@ -77,12 +81,14 @@ def match_time_zones(
         def misfits(part: pd.DataFrame, bins: np.ndarray) -> np.ndarray:
             """One for each row of bins."""
             n, mph, spread = (part[name].to_numpy(float) for name in ("n", "mph", "spread"))
-            squares = spread + n * (mph - speeds[bins]) ** 2
-            counted = np.where(np.isnan(squares), 0.0, n).sum(axis=1)
-            return np.sqrt(np.nansum(squares, axis=1) / np.where(counted > 0, counted, np.nan))
+            gaps = mph - speeds[bins]
+            known = ~np.isnan(gaps)
+            counted = known @ n
+            squares = known @ spread + np.where(known, gaps, 0.0) ** 2 @ n
+            return np.sqrt(squares / np.where(counted > 0, counted, np.nan))
 
         found = []
-        for zone, part in readings.groupby("time_zone", dropna=False) if len(profile) else ():
+        for zone, part in readings.groupby("time_zone", dropna=False):
             own = misfits(part, part["bin"].fillna(BINS_PER_WEEK).to_numpy(int)[None])[0]
             shifted = misfits(part, (part["utc_bin"].to_numpy(int) + offsets[:, None] // BIN_MINUTES) % BINS_PER_WEEK)
             offset, least = None, np.nan
@@ -91,8 +97,7 @@ def match_time_zones(
                 offset, least = offsets[best], shifted[best]
             key = part[list(KEY)].iloc[0]
             found.append((*key, None if pd.isna(zone) else zone, part["n"].sum(), own, offset, least))
-        rows = pd.DataFrame(found, columns=[field.split()[0] for field in MATCHES.split(", ")])
-        return rows.astype({"best_offset_minutes": "Int32"})
+        return pd.DataFrame(found, columns=columns).astype({"best_offset_minutes": "Int32"})
 
     readings = quarter_hours(obs, segments, process_groups, params)
     return readings.groupBy(*KEY).cogroup(profile_speeds(baseline).groupBy(*KEY)).applyInPandas(match, MATCHES)
