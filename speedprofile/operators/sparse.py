@@ -7,9 +7,11 @@ they count; without any, the course decides.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speedprofile.config import BINS_PER_WEEK, KEY, SLOTS_PER_DAY
@@ -25,6 +27,7 @@ NEAR_BINS = 2.0  # within this many bins a reading's weight falls to 1/e
 OTHER_DAYS = 0.5  # weight of readings at the same time on other days of the same day type
 LEAST_SHARE = 0.1  # of what the course expects; keeps speeds above 0
 UNKNOWN_MPH = 30.0  # where no other segment exists
+AT_ONCE = 256  # segments estimated together
 
 
 def nearness() -> np.ndarray:
@@ -41,17 +44,15 @@ def nearness() -> np.ndarray:
     return np.exp(-apart(bins, BINS_PER_WEEK) / NEAR_BINS) + other_days
 
 
-def weekly_courses(sums: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def weekly_courses(weeks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """For each group of segments, what the others show: speeds of the week relative to their mean, and that mean.
 
-    sums: (tilegroup, segment_id, grp, bin, n, mph), one row per segment and observed bin. The driver gets
-    one row per group and bin of the week, whatever the number of segments.
+    weeks: (grp, level, week), one row per segment: its mean speed, and (bin, n, mph) of its observed bins. The
+    driver gets one row per group and bin of the week, whatever the number of segments.
     """
-    segment = Window.partitionBy(*KEY)
-    level = F.sum(F.col("n") * F.col("mph")).over(segment) / F.sum("n").over(segment)
     weight = F.col("n") / (F.col("n") + HALF_WEIGHT)
     totals = (
-        sums.withColumn("level", level)
+        weeks.select("grp", "level", F.inline("week"))
         .groupBy("grp", "bin")
         .agg(
             F.sum(weight).alias("weight"), F.sum(weight * F.col("mph") / F.col("level")).alias("course"),
@@ -74,28 +75,43 @@ def sparse_profiles(clean: DataFrame) -> DataFrame:
     the same learned without the segment's readings in the bin's fold, (segment_id + bin div 4) mod 5, so
     comparing it with them tells how good the estimates are. Both are always above 0.
     """
+    sums = clean.groupBy(*KEY, "bin").agg(F.count(F.lit(1)).alias("n"), F.avg("speed_mph").alias("mph"))
+    # One row per segment from here on, so neither the courses nor the estimates move its bins again.
+    weeks = sums.groupBy(*KEY).agg(
+        (F.sum(F.col("n") * F.col("mph")) / F.sum("n")).alias("level"), F.collect_list(F.struct("bin", "n", "mph")).alias("week")
+    )
     group = F.pmod(F.xxhash64(*KEY), F.lit(GROUPS)).cast("int")
-    sums = clean.groupBy(*KEY, group.alias("grp"), "bin").agg(F.count(F.lit(1)).alias("n"), F.avg("speed_mph").alias("mph"))
-    sums = stored(sums, "reading-means")
-    courses, means = weekly_courses(sums)
+    weeks = stored(weeks.withColumn("grp", group), "reading-means")
+    courses, means = weekly_courses(weeks)
     near, bins = nearness(), np.arange(BINS_PER_WEEK)
+    # Two bins are in one fold or not whatever the segment; only the fold's number depends on it.
+    part = bins // 4 % FOLDS
+    apart = part[:, None] != part
+    weights = np.hstack([near, near * apart])
+    others = np.hstack([np.ones((BINS_PER_WEEK, 1)), part[:, None] != np.arange(FOLDS)])
 
     def estimate(rows: pd.DataFrame) -> pd.DataFrame:
-        tilegroup, segment_id, grp = rows[[*KEY, "grp"]].iloc[0]
-        n, mph = np.zeros(BINS_PER_WEEK), np.zeros(BINS_PER_WEEK)
-        n[rows["bin"]], mph[rows["bin"]] = rows["n"], rows["mph"]
-        fold = (segment_id + bins // 4) % FOLDS
-        # One row without each fold, and a last one with all readings.
-        used = n * np.vstack([fold != np.arange(FOLDS)[:, None], np.ones(BINS_PER_WEEK, bool)])
-        course = courses[grp]
-        level = ((used * mph).sum(axis=1) + PRIOR_LEVEL * means[grp]) / ((used * course).sum(axis=1) + PRIOR_LEVEL)
-        expected = level[:, None] * course
-        own = (used * (mph - expected)) @ near / (used @ near + PRIOR_READINGS)
+        row, bin_ = np.repeat(np.arange(len(rows)), rows["bin"].str.len()), np.concatenate(rows["bin"].to_numpy())
+        n, total = np.zeros((2, len(rows), BINS_PER_WEEK))
+        n[row, bin_] = np.concatenate(rows["n"].to_numpy())
+        total[row, bin_] = n[row, bin_] * np.concatenate(rows["mph"].to_numpy())
+        course, mean = courses[rows["grp"]], means[rows["grp"]][:, None]
+        # The segment's level from all its readings, then without each fold.
+        level = (total @ others + PRIOR_LEVEL * mean) / ((n * course) @ others + PRIOR_LEVEL)
+        level = np.hstack([np.repeat(level[:, :1], BINS_PER_WEEK, axis=1), level[:, 1 + part]])
+        expected = level * np.hstack([course, course])
+        own = (total @ weights - level * ((n * course) @ weights)) / (n @ weights + PRIOR_READINGS)
         speeds = np.maximum(expected + own, LEAST_SHARE * expected)
         return pd.DataFrame({
-            "tilegroup": tilegroup, "segment_id": segment_id, "bin": bins, "points": n.astype(int),
-            "speed_mph": speeds[FOLDS], "held_out_mph": speeds[fold, bins],
+            **{k: np.repeat(rows[k].to_numpy(), BINS_PER_WEEK) for k in KEY},
+            "bin": np.tile(bins, len(rows)), "points": n.astype(int).ravel(),
+            "speed_mph": speeds[:, :BINS_PER_WEEK].ravel(), "held_out_mph": speeds[:, BINS_PER_WEEK:].ravel(),
         })
 
+    def estimates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for first in range(0, len(rows), AT_ONCE):
+                yield estimate(rows.iloc[first:first + AT_ONCE])
+
     columns = "tilegroup int, segment_id bigint, bin int, points bigint, speed_mph double, held_out_mph double"
-    return sums.groupBy(*KEY).applyInPandas(estimate, columns)
+    return weeks.select(*KEY, "grp", "week.bin", "week.n", "week.mph").mapInPandas(estimates, columns)

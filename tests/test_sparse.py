@@ -47,3 +47,8 @@ def test_one_reading_and_none(spark):
     assert len(rows) == BINS_PER_WEEK and all(r.speed_mph > 0 and r.held_out_mph > 0 for r in rows)
     assert [r.bin for r in rows if r.points] == [100]
     assert sparse_profiles(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_estimates_are_made_where_the_week_of_a_segment_lies(clean):
+    plan = sparse_profiles(clean)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan and "Exchange" not in plan
