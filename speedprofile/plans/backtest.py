@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speedprofile.config import DEFAULT, KEY, Params
 from speedprofile.operators.clean import profile_speeds
-from speedprofile.operators.correct import align_bins, correct_aligned, correct_profiles
+from speedprofile.operators.correct import align_bins, correct_profiles, correct_variants
 from speedprofile.operators.detect import candidate_reasons, detect_peaks, detect_weekday_dispersion
 from speedprofile.operators.joins import materialize
 from speedprofile.operators.locale import filter_holiday_years, segment_locales
@@ -75,16 +74,16 @@ def tune_correction_limits(
     are null without any.
 
     The statistics of a segment do not depend on the limits, so they are made once, for the candidates
-    of the widest limits. Only the rules and the speeds pooled over a tile run again for each row.
+    of the widest limits. Every row of these is then corrected for all pairs of limits in one pass.
     """
     earlier, later = _split(inputs, cutoff)
     widest = replace(params, max_sd=min(max_sds), peak_ratio=min(max_ratios))
-    one = step_one(earlier, widest, keep_target=True)
-    smoothed = materialize(adaptive_harmonic_mean(one.bin_stats, params))
     scores = stored(
         candidate_reasons(detect_weekday_dispersion(inputs.baseline, widest), detect_peaks(inputs.baseline, widest)),
         "candidate-scores",
     )
+    one = step_one(earlier, widest, keep_target=True, candidates=scores.select(*KEY))
+    smoothed = materialize(adaptive_harmonic_mean(one.bin_stats, params))
 
     located = attach_segment_locale(later, segment_locales(inputs.segments, inputs.process_groups), params)
     holidays = filter_holiday_years(inputs.holidays, params.holiday_years)
@@ -92,24 +91,30 @@ def tune_correction_limits(
     profile = profile_speeds(inputs.baseline).where(F.col("baseline_mph").isNotNull())
     tests = stored(usable_counts(counts, params).select(*BIN_KEY, "speed_mph", "n").join(profile, BIN_KEY), "test-readings")
 
-    def outcome(max_sd: float, max_ratio: float) -> DataFrame:
-        limits = [F.lit(float(max_sd)).alias("max_sd"), F.lit(float(max_ratio)).alias("max_ratio")]
-        found = scores.where((F.col("max_sd_mph") > max_sd) | (F.col("max_ratio") > max_ratio)).select(*KEY)
-        target = one.target.join(found, list(KEY), "left_semi")
-        corrections = correct_aligned(align_bins(smoothed, target), replace(params, rule1_ratio=max_ratio))
-        bins = corrections.groupBy(*BIN_KEY).agg(
-            F.avg("corrected_mph").alias("expected_mph"), (F.max("flag") > 0).alias("changed")
-        )
-        change = tests.join(bins.where("expected_mph is not null or changed"), BIN_KEY).agg(
-            F.coalesce(F.sum(F.when(F.col("changed"), F.col("n"))), F.lit(0)).alias("changed_readings"),
-            F.coalesce(F.sum(F.coalesce(_error("expected_mph") - _error("baseline_mph"), F.lit(0.0))), F.lit(0.0)).alias("change"),
-        )
-        return found.agg(F.count(F.lit(1)).alias("candidates")).crossJoin(change).select(*limits, "*")  # one row each
-
-    outcomes = reduce(DataFrame.unionByName, [outcome(sd, ratio) for sd in max_sds for ratio in max_ratios])
-    total = tests.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("readings"), F.sum(_error("baseline_mph")).alias("error"))
-    return outcomes.crossJoin(F.broadcast(total)).select(
-        "max_sd", "max_ratio", "candidates", "readings", "changed_readings",
-        F.try_divide("error", "readings").alias("baseline_mae"),
-        F.try_divide(F.col("error") + F.col("change"), F.col("readings")).alias("corrected_mae"),
+    limits = {f"_{i}": pair for i, pair in enumerate((float(sd), float(ratio)) for sd in max_sds for ratio in max_ratios)}
+    found = {
+        v: F.coalesce(F.col("max_sd_mph") > sd, F.lit(False)) | F.coalesce(F.col("max_ratio") > ratio, F.lit(False))
+        for v, (sd, ratio) in limits.items()
+    }
+    aligned = align_bins(smoothed, one.target).join(scores.select(*KEY, "max_sd_mph", "max_ratio"), list(KEY))
+    rules = {v: replace(params, rule1_ratio=ratio) for v, (_, ratio) in limits.items()}
+    bins = correct_variants(aligned, rules, found, params).groupBy(*BIN_KEY).agg(
+        *[F.avg(f"corrected_mph{v}").alias(f"expected_mph{v}") for v in limits],
+        *[(F.max(f"flag{v}") > 0).alias(f"changed{v}") for v in limits],
+    )
+    changes = tests.join(bins, BIN_KEY).agg(
+        *[F.coalesce(F.sum(F.when(F.col(f"changed{v}"), F.col("n"))), F.lit(0)).alias(f"changed_readings{v}") for v in limits],
+        *[F.coalesce(F.sum(_error(f"expected_mph{v}") - _error("baseline_mph")), F.lit(0.0)).alias(f"change{v}") for v in limits],
     )
+    candidates = scores.agg(*[F.count_if(rows).alias(f"candidates{v}") for v, rows in found.items()])
+    total = tests.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("readings"), F.sum(_error("baseline_mph")).alias("error"))
+    rows = F.array(*[
+        F.struct(
+            F.lit(sd).alias("max_sd"), F.lit(ratio).alias("max_ratio"), F.col(f"candidates{v}").alias("candidates"), "readings",
+            F.col(f"changed_readings{v}").alias("changed_readings"),
+            F.try_divide("error", "readings").alias("baseline_mae"),
+            F.try_divide(F.col("error") + F.col(f"change{v}"), F.col("readings")).alias("corrected_mae"),
+        )
+        for v, (sd, ratio) in limits.items()
+    ])
+    return candidates.crossJoin(changes).crossJoin(total).select(F.inline(rows))  # one row each

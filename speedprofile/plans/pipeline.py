@@ -43,14 +43,17 @@ class StepOne:
     enriched: DataFrame
 
 
-def step_one(inputs: Inputs, params: Params = DEFAULT, keep_target: bool = False) -> StepOne:
+def step_one(
+    inputs: Inputs, params: Params = DEFAULT, keep_target: bool = False, candidates: DataFrame | None = None
+) -> StepOne:
     """Candidates, their target profile rows and the bin statistics of their readings.
 
     keep_target materializes the target once, for callers that read it several times (the
     published profile set reads it for the correction, the pooled speed and the completion),
-    instead of scanning the baseline again for each.
+    instead of scanning the baseline again for each. candidates: what the detectors found, if known.
     """
-    candidates = materialize(candidates_from_baseline(inputs.baseline, params))
+    if candidates is None:
+        candidates = materialize(candidates_from_baseline(inputs.baseline, params))
     target = build_target(inputs.baseline, small_keys(candidates, params), params)
     if keep_target:
         target = materialize(target)

@@ -52,6 +52,14 @@ def test_limits_are_judged_by_the_profiles_that_they_correct(inputs):
     assert tuple(usual)[3:] == pytest.approx(tuple(read)) and usual.changed_readings > 0
 
 
+def test_more_limits_take_no_further_pass(inputs):
+    def shuffles(max_sds, max_ratios):
+        plan = backtest.tune_correction_limits(inputs, max_sds, max_ratios)._jdf.queryExecution().executedPlan().toString()
+        return plan.count("Exchange")
+
+    assert shuffles((5.0, 10.0), (1.15, 1.25)) == shuffles((5.0,), (1.15,)) > 0
+
+
 def test_superseded_runs_can_be_deleted(spark, scratch):
     rows = spark.createDataFrame([(1, 10, b, 50, 1, 1.0, 1) for b in range(5)] + [(2, 20, 0, 40, 1, 1.0, 1)], tiles_schema())
     assert tiles.stale_runs(spark, scratch).count() == 0
