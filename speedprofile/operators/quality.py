@@ -8,7 +8,9 @@ many tasks, never one task per group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speedprofile import schemas
@@ -42,7 +44,9 @@ def _quarantine(groups: DataFrame, columns: list[str], reasons: list[tuple]) ->
         ]
     )
     chosen = F.filter(parts, lambda p: p["hit"])
-    rows = groups.select(*columns, "_n", chosen.alias("_r")).select(*columns, F.explode("_r").alias("_p"))
+    # Most rows break no rule; plain conditions drop them before anything is built for them.
+    broken = reduce(Column.__or__, [cond for _, cond, _ in reasons])
+    rows = groups.where(broken).select(*columns, "_n", chosen.alias("_r")).select(*columns, F.explode("_r").alias("_p"))
     return expand_counts(rows.select(*columns, "_p.reason", F.col("_p.k").alias("_k")), "_k").select(
         *columns, "reason"
     )

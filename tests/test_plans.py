@@ -2,7 +2,10 @@
 
 from dataclasses import replace
 
+from pyspark.sql import functions as F
+
 from speedprofile.operators.observe import attach_locale, speed_counts
+from speedprofile.operators.quality import _quarantine
 from speedprofile.plans.inputs import Inputs
 from speedprofile.plans.pipeline import detect_and_correct, step_one
 from speedprofile.sources.facts import read_baseline
@@ -45,3 +48,17 @@ def test_summary_reads_each_reading_once(spark, small):
     watched = inputs.observations.mapInArrow(counted, inputs.observations.schema)
     assert step_one(replace(inputs, observations=watched)).bin_stats.count() > 0
     assert read.value == inputs.observations.count()
+
+
+def test_quarantine_works_out_only_rows_that_break_a_rule(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def copies(n):
+        worked_out.add(1)
+        return n
+
+    rows = spark.range(1000).select("id", F.lit(2).cast("bigint").alias("_n"))
+    broken = _quarantine(rows, ["id"], [("tenth", F.col("id") % 100 == 10, copies("_n")), ("last", F.col("id") == 999, copies("_n"))])
+    assert sorted(tuple(r) for r in broken.collect()) == sorted(2 * [(i, "tenth") for i in range(10, 1000, 100)] + 2 * [(999, "last")])
+    assert 0 < worked_out.value < 100
